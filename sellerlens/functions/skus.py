@@ -28,13 +28,14 @@ ALIAS_PREFIX = "amzn.gr."
 # Marketplace endings removed by the segment rule, in one alternation.
 SEGMENT_ENDINGS = "-(IDE|CA|IFR|NL)$"
 
-# Separators tried in order within a pass, with the regex that finds a suffix
-# token after the last occurrence and the regex that cuts from it.
-_SEPARATORS = [
-    ("_", "_ *" + SUFFIX_TOKEN + " *$", "[_ ]*_[^_]*$"),
-    ("-", "- *" + SUFFIX_TOKEN + " *$", "[_ ]*-[^-]*$"),
-    (" ", " " + SUFFIX_TOKEN + "$", "[_ ]* [^ ]*$"),
-]
+# One suffix pass as a single regular expression. A pass tries the token
+# after the last ``_``, then ``-``, then space, and cuts at the first
+# separator whose token is a suffix, dropping trailing ``_`` and blanks.
+# At most one of the ``_`` and ``-`` tokens can be a suffix (each would
+# contain the other separator), and when the space token is also a suffix its
+# cut starts later, so the leftmost match of this alternation is exactly the
+# cut the ordered rule makes.
+SUFFIX_PASS = "[_ ]*(_ *" + SUFFIX_TOKEN + " *|- *" + SUFFIX_TOKEN + " *| " + SUFFIX_TOKEN + ")$"
 
 
 def _c(c) -> Column:
@@ -51,37 +52,25 @@ def _rstrip(c: Column) -> Column:
     return F.regexp_replace(c, "[_ ]+$", "")
 
 
-def _suffix_pass(x: Column) -> Column:
-    out = None
-    for _, has_suffix, cut in _SEPARATORS:
-        branch = _rstrip(F.regexp_replace(x, cut, ""))
-        out = F.when(x.rlike(has_suffix), branch) if out is None else out.when(x.rlike(has_suffix), branch)
-    return out.otherwise(x)
-
-
 def _empty_to_null(c: Column) -> Column:
-    return F.when(c == "", F.lit(None)).otherwise(c)
+    return F.nullif(c, F.lit(""))
 
 
 def strip_sku_suffixes(c, passes: int = 2) -> Column:
     """Candidate base SKU after ``passes`` suffix passes (null for blanks and aliases)."""
     x = clean_sku(c)
     for _ in range(passes):
-        x = _suffix_pass(x)
+        x = F.regexp_replace(x, SUFFIX_PASS, "")
     return _empty_to_null(_rstrip(x))
 
 
-def _cut_last(x: Column, sep: str) -> Column:
-    """Everything before the last ``sep``; unchanged when ``sep`` is absent."""
-    tail = F.substring_index(x, sep, -1)
-    keep = F.length(x) - F.length(tail) - F.lit(len(sep))
-    return F.when(F.instr(x, sep) > 0, F.trim(F.substring(x, F.lit(1), keep))).otherwise(x)
-
-
 def strip_sku_segments(c) -> Column:
-    """Inventory SKU by the segment rule (null for blanks and aliases)."""
+    """Inventory SKU by the segment rule (null for blanks and aliases).
+
+    Greedy ``^(.*)__`` finds the last ``__``; ``^(.*)_`` the last ``_``.
+    """
     x = clean_sku(c)
     x = F.trim(F.regexp_replace(x, SEGMENT_ENDINGS, ""))
-    x = _cut_last(x, "__")
-    x = _cut_last(x, "_")
+    x = F.trim(F.regexp_replace(x, "(?s)^(.*)__.*$", "$1"))
+    x = F.trim(F.regexp_replace(x, "(?s)^(.*)_.*$", "$1"))
     return _empty_to_null(x)
