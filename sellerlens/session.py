@@ -42,14 +42,16 @@ def work_dir(spark: SparkSession) -> str:
     which then also becomes its checkpoint folder.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    folder = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if folder:
-        return folder.rstrip("/")
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(folder)
+        return folder.rstrip("/") + "/sellerlens"
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="sellerlens-")
     sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    return folder
 
 
 def local_path(uri: str) -> str:
