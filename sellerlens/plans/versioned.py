@@ -1,28 +1,34 @@
-"""Persistent outputs: append-only logs and versioned tables with a commit marker.
-
-A versioned table is a folder of numbered versions plus a ``CURRENT`` marker
-naming the committed one. Writers build the next version completely and then
-move the marker, so a failed write leaves the previous version current and
-readers never see a half-written table. Older versions stay for rollback.
+"""Persistent outputs: append-only logs and versioned tables with a commit log.
+
+A versioned table is a folder of version folders plus a ``_commits`` folder.
+Writers build the next version completely, then add one commit file naming
+it; the newest commit is the current version. A failed or interrupted write
+adds no commit, so the previous version stays current and readers never see a
+half-written table. Commit files are created without overwrite, which is
+atomic on the file systems Spark writes to, and older versions stay for
+rollback.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerlens.session import ensure_dir, local_path
+from sellerlens.sources import storage
+
+COMMITS = "_commits"
 
 
-def _exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def _join(path: str, name: str) -> str:
+    return f"{path.rstrip('/')}/{name}"
 
 
 def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> DataFrame:
     """Append ``rows`` whose ``key`` is not yet in the log at ``path``; return the whole log."""
-    if _exists(path) and any(f.endswith(".parquet") for f in os.listdir(local_path(path))):
+    if storage.has_data_files(spark, path):
         existing = spark.read.parquet(path)
         fresh = rows.join(existing.select(*key), [existing[k].eqNullSafe(rows[k]) for k in key], "left_anti")
     else:
@@ -32,38 +38,74 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, key: list[s
     return spark.read.parquet(path).select(*rows.columns)
 
 
-def current_version(path: str) -> int | None:
-    marker = os.path.join(local_path(path), "CURRENT")
-    if not os.path.exists(marker):
-        return None
-    with open(marker, encoding="utf-8") as fh:
-        return int(json.load(fh)["version"])
+def commits(spark: SparkSession, path: str) -> list[dict]:
+    """Every commit of the table at ``path``, oldest first."""
+    names = [n for n in storage.list_names(spark, _join(path, COMMITS)) if n.endswith(".json") and n[:-5].isdigit()]
+    return [json.loads(storage.read_text(spark, _join(_join(path, COMMITS), n))) for n in sorted(names)]
+
 
+def current(spark: SparkSession, path: str) -> dict | None:
+    """The newest commit (its ``folder``, ``seq`` and any metadata), or None."""
+    log = commits(spark, path)
+    return log[-1] if log else None
 
-def version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/v{version:06d}"
 
+def current_version(spark: SparkSession, path: str) -> int | None:
+    c = current(spark, path)
+    return None if c is None else int(c["version"])
 
-def next_version(path: str) -> int:
-    folder = local_path(path)
-    if not os.path.exists(folder):
-        return 1
-    nums = [int(n[1:]) for n in os.listdir(folder) if n.startswith("v") and n[1:].isdigit()]
-    return max(nums, default=0) + 1
 
+def new_folder(spark: SparkSession, path: str, label: str = "") -> tuple[int, str]:
+    """A fresh, never-used version number and folder name for the next write."""
+    taken = [int(n[1:7]) for n in storage.list_names(spark, path) if n.startswith("v") and n[1:7].isdigit()]
+    version = max(taken, default=0) + 1
+    tag = f"-{label}" if label else ""
+    return version, f"v{version:06d}{tag}-{uuid.uuid4().hex[:8]}"
 
-def commit(path: str, version: int, meta: dict | None = None) -> None:
-    """Make ``version`` current by atomically replacing the marker file."""
-    folder = local_path(ensure_dir(path))
-    tmp = os.path.join(folder, f".CURRENT.{version}.tmp")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump({"version": version, **(meta or {})}, fh)
-    os.replace(tmp, os.path.join(folder, "CURRENT"))
+
+def commit(spark: SparkSession, path: str, version: int, folder: str, meta: dict | None = None) -> dict:
+    """Make ``folder`` (relative to ``path``) the current version by adding a commit file."""
+    seq = len(commits(spark, path)) + 1
+    record = {"seq": seq, "version": version, "folder": folder,
+              "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), **(meta or {})}
+    name = _join(_join(path, COMMITS), f"{seq:010d}.json")
+    if not storage.create_text(spark, name, json.dumps(record, sort_keys=True)):
+        raise RuntimeError(f"another writer committed version {seq} of {path} first")
+    return record
 
 
 def read_current(spark: SparkSession, path: str, name: str | None = None) -> DataFrame | None:
-    v = current_version(path)
-    if v is None:
+    c = current(spark, path)
+    if c is None:
         return None
-    target = version_path(path, v) if name is None else f"{version_path(path, v)}/{name}"
+    target = _join(path, c["folder"]) if name is None else _join(_join(path, c["folder"]), name)
     return spark.read.parquet(target)
+
+
+def commit_frame(spark: SparkSession, path: str, df: DataFrame, meta: dict | None = None,
+                 partition_by: list[str] | None = None) -> dict:
+    """Write ``df`` as the next version at ``path`` and make it current."""
+    version, folder = new_folder(spark, path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(_join(path, folder))
+    return commit(spark, path, version, folder, meta)
+
+
+def as_iso(day) -> str:
+    """A date (or ISO text) as ``YYYY-MM-DD``."""
+    if isinstance(day, dt.datetime):
+        return day.date().isoformat()
+    if isinstance(day, dt.date):
+        return day.isoformat()
+    return dt.date.fromisoformat(str(day)).isoformat()
+
+
+def as_iso_ts(moment) -> str:
+    """A timestamp (or ISO text) as ``YYYY-MM-DD HH:MM:SS``."""
+    if isinstance(moment, str):
+        moment = dt.datetime.fromisoformat(moment)
+    if not isinstance(moment, dt.datetime):
+        moment = dt.datetime(moment.year, moment.month, moment.day)
+    return moment.strftime("%Y-%m-%d %H:%M:%S")
