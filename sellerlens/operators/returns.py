@@ -320,16 +320,18 @@ def bridged_mismatch_candidates(ebay: DataFrame, lines: DataFrame, listings: Dat
     )
 
 
-def badge_counts(candidates: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """How many candidates a review badge would flag under other (count, pct) thresholds.
+def badge_counts(candidates: DataFrame, thresholds: list[tuple[int, float]]) -> DataFrame:
+    """How many candidates a review badge would flag under other (min_count, min_pct) thresholds.
 
-    ``thresholds`` is a short list of (min_count, min_pct) pairs chosen by the
-    analyst; it is broadcast and each candidate is tested against each pair.
+    ``thresholds`` is a short list of pairs chosen by the analyst; one pass
+    over the candidates counts every pair at once.
     """
-    pairs = candidates.select("nad_count", "pct_nad").crossJoin(F.broadcast(thresholds))
-    return pairs.groupBy("min_count", "min_pct").agg(
-        F.count_if((F.col("nad_count") >= F.col("min_count")) & (F.col("pct_nad") >= F.col("min_pct")))
-         .alias("badged"))
+    counts = candidates.agg(*[
+        F.count_if((F.col("nad_count") >= c) & (F.col("pct_nad") >= p)).alias(f"__b{i}")
+        for i, (c, p) in enumerate(thresholds)])
+    pairs = F.array(*[F.struct(F.lit(int(c)).alias("min_count"), F.lit(float(p)).alias("min_pct"),
+                               F.col(f"__b{i}").alias("badged")) for i, (c, p) in enumerate(thresholds)])
+    return counts.select(F.inline(pairs))
 
 
 # ---------------------------------------------------------------- diagnostics
