@@ -183,7 +183,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
         e = nxt
         if changed == 0:
             break

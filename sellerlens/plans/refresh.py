@@ -13,6 +13,7 @@ import hashlib
 import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,48 +63,51 @@ def publish_returns_reports(spark: SparkSession, reports: dict[str, DataFrame],
     If either mismatch report is empty, both previous mismatch reports are
     carried into the new version unchanged and marked not fresh. A rerun for
     the same ``as_of`` publishes a new version that replaces it as current.
+
+    The reports are kept in executor memory (spilling to disk) between the
+    count and the write; they are deterministic, so a lost partition is
+    simply recomputed. All six are counted per currency in one job.
     """
     floors = dict(MAIN_FLOORS if floors is None else floors)
-    work_dir(spark)
-    frozen = {name: df.checkpoint() for name, df in reports.items()}
-    counts = {name: df.count() for name, df in frozen.items()}
-    if any(counts.get(n, 0) == 0 or counts.get(n, 0) < f for n, f in floors.items()):
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-
-    previous = current_report_folder(spark, path)
-    carry = any(counts[n] == 0 for n in MISMATCH_REPORTS)
-    day = V.as_iso(as_of)
-    version, folder = V.new_folder(spark, path, label=day)
-    target = f"{path.rstrip('/')}/{folder}"
-    fresh = {}
-    for name, df in frozen.items():
-        if name in MISMATCH_REPORTS and carry:
-            fresh[name] = False
-            if previous and storage.exists(spark, f"{previous}/{name}"):
-                spark.read.parquet(f"{previous}/{name}").write.mode("overwrite").partitionBy("ccy") \
-                     .parquet(f"{target}/{name}")
-            continue
-        fresh[name] = True
-        df.write.mode("overwrite").partitionBy("ccy").parquet(f"{target}/{name}")
-    V.commit(spark, path, version, folder, {"as_of": day, "fresh": fresh})
-    return publish_manifest(spark, target, fresh)
-
-
-def publish_manifest(spark: SparkSession, folder: str, fresh: dict[str, bool]) -> DataFrame:
-    """Rows per report and currency in a published version."""
-    parts = []
-    for name, is_fresh in fresh.items():
-        if not storage.exists(spark, f"{folder}/{name}"):
-            continue
-        df = spark.read.parquet(f"{folder}/{name}")
-        parts.append(df.groupBy("ccy").agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(name).alias("report"), "ccy", "rows", F.lit(is_fresh).alias("fresh")))
-    if not parts:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("report", F.col("ccy").cast("string"), F.col("rows").cast("bigint"), "fresh")
+    kept = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in reports.items()}
+    try:
+        per_ccy = rows_per_ccy(kept)
+        counts = {name: sum(n for (r, _), n in per_ccy.items() if r == name) for name in kept}
+        if any(counts.get(n, 0) == 0 or counts.get(n, 0) < f for n, f in floors.items()):
+            return spark.createDataFrame([], MANIFEST_SCHEMA)
+
+        previous = current_report_folder(spark, path)
+        carry = any(counts[n] == 0 for n in MISMATCH_REPORTS)
+        day = V.as_iso(as_of)
+        version, folder = V.new_folder(spark, path, label=day)
+        target = f"{path.rstrip('/')}/{folder}"
+        fresh, carried = {}, {}
+        for name, df in kept.items():
+            if name in MISMATCH_REPORTS and carry:
+                fresh[name] = False
+                if previous and storage.exists(spark, f"{previous}/{name}"):
+                    old = spark.read.parquet(f"{previous}/{name}")
+                    old.write.mode("overwrite").partitionBy("ccy").parquet(f"{target}/{name}")
+                    carried[name] = spark.read.parquet(f"{target}/{name}")
+                continue
+            fresh[name] = True
+            df.write.mode("overwrite").partitionBy("ccy").parquet(f"{target}/{name}")
+        V.commit(spark, path, version, folder, {"as_of": day, "fresh": fresh})
+        rows = [(r, ccy, n, True) for (r, ccy), n in per_ccy.items() if fresh.get(r)]
+        rows += [(r, ccy, n, False) for (r, ccy), n in rows_per_ccy(carried).items()]
+        return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    finally:
+        for df in kept.values():
+            df.unpersist()
+
+
+def rows_per_ccy(reports: dict[str, DataFrame]) -> dict[tuple[str, str], int]:
+    """Row counts per (report, ccy), all reports in one job; a few rows per report reach the driver."""
+    if not reports:
+        return {}
+    parts = [df.groupBy(F.col("ccy").cast("string").alias("ccy")).agg(F.count(F.lit(1)).alias("rows"))
+               .select(F.lit(name).alias("report"), "ccy", "rows") for name, df in reports.items()]
+    return {(r["report"], r["ccy"]): int(r["rows"]) for r in reduce(DataFrame.unionByName, parts).collect()}
 
 
 def returns_report_refresh(spark: SparkSession, root: str, as_of=AS_OF, publish_path: str | None = None,

@@ -75,3 +75,19 @@ def create_text(spark: SparkSession, uri: str, text: str) -> bool:
     finally:
         out.close()
     return True
+
+
+def signature(spark: SparkSession, uri: str) -> tuple:
+    """Sizes and modification times of ``uri`` and its direct children.
+
+    It changes when a file is added, replaced or removed at the top level of
+    a table folder (or inside a partition folder, whose time changes too).
+    """
+    fs, path = _fs(spark, uri)
+    if not fs.exists(path):
+        return ()
+    st = fs.getFileStatus(path)
+    if not st.isDirectory():
+        return (int(st.getLen()), int(st.getModificationTime()))
+    return tuple((str(s.getPath().getName()), int(s.getLen()), int(s.getModificationTime()))
+                 for s in fs.listStatus(path))
