@@ -326,12 +326,12 @@ def badge_counts(candidates: DataFrame, thresholds: list[tuple[int, float]]) ->
     ``thresholds`` is a short list of pairs chosen by the analyst; one pass
     over the candidates counts every pair at once.
     """
-    counts = candidates.agg(*[
-        F.count_if((F.col("nad_count") >= c) & (F.col("pct_nad") >= p)).alias(f"__b{i}")
+    counts = candidates.agg(F.count(F.lit(1)).alias("candidates"), *[
+        F.count_if(review_badge("nad_count", "pct_nad", c, p)).alias(f"__b{i}")
         for i, (c, p) in enumerate(thresholds)])
     pairs = F.array(*[F.struct(F.lit(int(c)).alias("min_count"), F.lit(float(p)).alias("min_pct"),
                                F.col(f"__b{i}").alias("badged")) for i, (c, p) in enumerate(thresholds)])
-    return counts.select(F.inline(pairs))
+    return counts.select("candidates", F.inline(pairs)).select("min_count", "min_pct", "candidates", "badged")
 
 
 # ---------------------------------------------------------------- diagnostics

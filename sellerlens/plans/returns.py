@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellerlens.operators import returns as R
 from sellerlens.sources import Tables
@@ -43,6 +44,20 @@ def bridged_mismatch_candidates(spark: SparkSession, root: str, as_of=AS_OF) ->
     return R.bridged_mismatch_candidates(t.ebay_returns, t.order_lines, t.listings, as_of)
 
 
+# The report's review threshold (3 signal returns and 40%) first, then looser and stricter alternatives.
+BADGE_THRESHOLDS = [(3, 40.0), (2, 25.0), (2, 40.0), (3, 25.0), (5, 50.0)]
+
+
+def badge_thresholds(spark: SparkSession, root: str, as_of=AS_OF, thresholds=None) -> DataFrame:
+    """Mismatch candidates per platform and how many the review badge flags under each threshold pair."""
+    t = Tables(spark, root)
+    pairs = thresholds or BADGE_THRESHOLDS
+    amazon = R.badge_counts(R.mismatch_candidates(t.amazon_returns, t.listings, as_of), pairs)
+    ebay = R.badge_counts(R.bridged_mismatch_candidates(t.ebay_returns, t.order_lines, t.listings, as_of), pairs)
+    return amazon.select(F.lit("amazon").alias("platform"), "*").unionByName(
+        ebay.select(F.lit("ebay").alias("platform"), "*"))
+
+
 def reason_concentration(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return R.reason_concentration(Tables(spark, root).amazon_returns, as_of)
 
