@@ -189,8 +189,9 @@ def sku_health(lines: DataFrame, charges: DataFrame, ad_daily: DataFrame, stock:
     days = (as_date(end) - as_date(start)).days
     sold = completed_lines(lines, start, end, sources=[1]) \
         .withColumn("base_sku", S.strip_sku_suffixes("sku"))
-    order_rev = F.sum("order_total").over(Window.partitionBy("order_id"))
-    sold = sold.withColumn("__share", F.try_divide(F.col("order_total"), order_rev))
+    # order totals by aggregation (partial sums before the shuffle) rather than a window over raw lines
+    order_rev = sold.groupBy("order_id").agg(F.sum("order_total").alias("__order_rev"))
+    sold = sold.join(order_rev, "order_id").withColumn("__share", F.try_divide(F.col("order_total"), F.col("__order_rev")))
     fees = amazon_order_fees(charges, sold).select("order_id", "__fees")
     alloc = sold.filter(F.col("base_sku").isNotNull()).join(fees, "order_id", "left")
     by_base = alloc.groupBy("base_sku").agg(
