@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sellerlens.operators import returns as R
-from sellerlens.plans import refresh
+from sellerlens.plans import ads, refresh
 from sellerlens.plans import versioned as V
 from sellerlens.sources import SchemaError, Tables
 from tests.conftest import data_root
@@ -86,3 +86,12 @@ def test_published_reports_keep_the_last_good_version(spark, odd, scratch):
                 assert rows[(rep, ccy)] == (n, False)
     assert refresh.current_report_folder(spark, path) != good
     assert len(V.commits(spark, path)) == 2
+
+
+def test_change_log_rerun_adds_nothing(spark, scratch):
+    root = os.path.join(data_root(), "odd")
+    log = os.path.join(scratch, "change_log")
+    first = sorted(ads.ad_change_capture(spark, root, log_path=log).collect(), key=str)
+    again = sorted(ads.ad_change_capture(spark, root, log_path=log).collect(), key=str)
+    assert first == again
+    assert len(first) == ads.change_history(spark, root).count()
