@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sellerlens.session import work_dir
 from sellerlens.sources import storage
 
 COMMITS = "_commits"
@@ -27,7 +28,12 @@ def _join(path: str, name: str) -> str:
 
 
 def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> DataFrame:
-    """Append ``rows`` whose ``key`` is not yet in the log at ``path``; return the whole log."""
+    """Append ``rows`` whose ``key`` is not yet in the log at ``path``; return the whole log.
+
+    The new rows are checkpointed before the append, so the rows written are
+    exactly the rows checked against the log even if a task is retried.
+    """
+    work_dir(spark)
     if storage.has_data_files(spark, path):
         existing = spark.read.parquet(path)
         fresh = rows.join(existing.select(*key), [existing[k].eqNullSafe(rows[k]) for k in key], "left_anti")
