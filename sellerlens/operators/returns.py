@@ -548,6 +548,36 @@ def default_report_order() -> list[Column]:
             F.col("sku").asc(), F.col("asin").asc_nulls_last()]
 
 
+def mismatch_order() -> list[Column]:
+    """Published order of a mismatch list: NAD share, then NAD count, descending, then SKU and ASIN."""
+    return [F.col("pct_nad").desc(), F.col("nad_count").desc(), F.col("sku").asc(), F.col("asin").asc_nulls_last(),
+            F.col("market_place").asc_nulls_last()]
+
+
+def carry_forward(fresh: DataFrame, previous: DataFrame, col: str = "title", sku: str = "sku",
+                  listing_id: str = "asin") -> DataFrame:
+    """Keep the display text a reader saw last time when a list is rebuilt.
+
+    Each fresh row takes the previous list's non-blank ``col`` for its SKU
+    (the last such row in the previous list's order wins), else the previous
+    value for its listing id (the first such row wins), else its own trimmed
+    value, else an empty string. ``previous`` must carry its published
+    position as ``position``. Each lookup is reduced to one row per key before
+    it is joined, so no fresh row is repeated.
+    """
+    value = F.when(F.trim(col) != "", F.trim(col))
+    old = previous.select(sku, listing_id, "position", value.alias("__v")).filter(F.col("__v").isNotNull())
+    by_sku = old.groupBy(sku).agg(F.max_by("__v", "position").alias("__by_sku"))
+    by_id = old.filter(F.col(listing_id).isNotNull()).groupBy(listing_id).agg(F.min_by("__v", "position").alias("__by_id"))
+    out = fresh.join(by_sku, sku, "left").join(by_id, listing_id, "left")
+    own = F.when(F.trim(col) != "", F.trim(col))
+    source = (F.when(F.col("__by_sku").isNotNull(), "previous_sku").when(F.col("__by_id").isNotNull(), "previous_id")
+              .when(own.isNotNull(), "fresh").otherwise("none"))
+    carried = F.coalesce("__by_sku", "__by_id", own, F.lit(""))
+    return out.select(*[carried.alias(c) if c == col else F.col(c) for c in fresh.columns],
+                      source.alias(f"{col}_source"))
+
+
 def report_slice(skus: DataFrame, ccy: str = "GBP", search: str | None = "hx", min_refund: float = 0.0,
                  page: int = 1, page_size: int = 25) -> DataFrame:
     """One page of the SKU report after search and refund filters, sorted by return count.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerlens.functions.frames import row_number_within
 from sellerlens.operators import returns as R
 from sellerlens.sources import Tables
 
@@ -58,6 +59,19 @@ def badge_thresholds(spark: SparkSession, root: str, as_of=AS_OF, thresholds=Non
         ebay.select(F.lit("ebay").alias("platform"), "*"))
 
 
+def carried_titles(spark: SparkSession, root: str, previous_as_of="2026-06-01", as_of=AS_OF) -> DataFrame:
+    """The Amazon mismatch list of ``as_of`` with titles carried over from the list of ``previous_as_of``.
+
+    Readers keep seeing the title they saw last time: the previous list's
+    title for the SKU, else for the ASIN, else the fresh listing title.
+    """
+    t = Tables(spark, root)
+    previous = R.mismatch_candidates(t.amazon_returns, t.listings, previous_as_of)
+    previous = row_number_within(previous, [], R.mismatch_order(), "position")
+    fresh = R.mismatch_candidates(t.amazon_returns, t.listings, as_of)
+    return R.carry_forward(fresh, previous)
+
+
 def reason_concentration(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return R.reason_concentration(Tables(spark, root).amazon_returns, as_of)
 
