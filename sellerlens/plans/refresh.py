@@ -54,7 +54,7 @@ def current_report_folder(spark: SparkSession, path: str) -> str | None:
 
 
 def publish_returns_reports(spark: SparkSession, reports: dict[str, DataFrame], path: str, as_of,
-                            floors: dict[str, int] | None = None) -> DataFrame:
+                            floors: dict[str, int] | None = None, fmt: str = "parquet") -> DataFrame:
     """Guard the reports with row floors and publish them as one dated version.
 
     Returns the manifest (report, ccy, rows, fresh) of the new current
@@ -67,6 +67,9 @@ def publish_returns_reports(spark: SparkSession, reports: dict[str, DataFrame],
     The reports are kept in executor memory (spilling to disk) between the
     count and the write; they are deterministic, so a lost partition is
     simply recomputed. All six are counted per currency in one job.
+    ``fmt`` is the file format of the published folders (``parquet``,
+    ``json`` for a page that embeds the data, or ``csv`` with a header); a
+    published set keeps one format, so carried lists are read back in it.
     """
     floors = dict(MAIN_FLOORS if floors is None else floors)
     kept = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in reports.items()}
@@ -86,13 +89,13 @@ def publish_returns_reports(spark: SparkSession, reports: dict[str, DataFrame],
             if name in MISMATCH_REPORTS and carry:
                 fresh[name] = False
                 if previous and storage.exists(spark, f"{previous}/{name}"):
-                    old = spark.read.parquet(f"{previous}/{name}")
-                    old.write.mode("overwrite").partitionBy("ccy").parquet(f"{target}/{name}")
-                    carried[name] = spark.read.parquet(f"{target}/{name}")
+                    old = _reader(spark, fmt, df.schema).load(f"{previous}/{name}")
+                    _writer(old, fmt).save(f"{target}/{name}")
+                    carried[name] = _reader(spark, fmt, df.schema).load(f"{target}/{name}")
                 continue
             fresh[name] = True
-            df.write.mode("overwrite").partitionBy("ccy").parquet(f"{target}/{name}")
-        V.commit(spark, path, version, folder, {"as_of": day, "fresh": fresh})
+            _writer(df, fmt).save(f"{target}/{name}")
+        V.commit(spark, path, version, folder, {"as_of": day, "fresh": fresh, "format": fmt})
         rows = [(r, ccy, n, True) for (r, ccy), n in per_ccy.items() if fresh.get(r)]
         rows += [(r, ccy, n, False) for (r, ccy), n in rows_per_ccy(carried).items()]
         return spark.createDataFrame(rows, MANIFEST_SCHEMA)
@@ -101,6 +104,18 @@ def publish_returns_reports(spark: SparkSession, reports: dict[str, DataFrame],
             df.unpersist()
 
 
+def _writer(df: DataFrame, fmt: str):
+    w = df.write.mode("overwrite").partitionBy("ccy").format(fmt)
+    return w.option("header", "true") if fmt == "csv" else w
+
+
+def _reader(spark: SparkSession, fmt: str, schema):
+    r = spark.read.format(fmt)
+    if fmt != "parquet":
+        r = r.schema(schema)
+    return r.option("header", "true") if fmt == "csv" else r
+
+
 def rows_per_ccy(reports: dict[str, DataFrame]) -> dict[tuple[str, str], int]:
     """Row counts per (report, ccy), all reports in one job; a few rows per report reach the driver."""
     if not reports:
@@ -111,10 +126,10 @@ def rows_per_ccy(reports: dict[str, DataFrame]) -> dict[tuple[str, str], int]:
 
 
 def returns_report_refresh(spark: SparkSession, root: str, as_of=AS_OF, publish_path: str | None = None,
-                           floors: dict[str, int] | None = None) -> DataFrame:
+                           floors: dict[str, int] | None = None, fmt: str = "parquet") -> DataFrame:
     """Daily returns refresh: build, guard and publish the six return reports; return the manifest."""
     path = publish_path or f"{work_dir(spark)}/returns_reports/{_tag(root)}"
-    return publish_returns_reports(spark, build_returns_reports(Tables(spark, root), as_of), path, as_of, floors)
+    return publish_returns_reports(spark, build_returns_reports(Tables(spark, root), as_of), path, as_of, floors, fmt)
 
 
 # ---------------------------------------------------------------- order line load

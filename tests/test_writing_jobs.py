@@ -57,11 +57,12 @@ def test_upsert_twice_changes_nothing(spark, odd, scratch):
     assert once.count() == june.unionByName(july).select(*keys).distinct().count()
 
 
-def test_published_reports_keep_the_last_good_version(spark, odd, scratch):
+@pytest.mark.parametrize("fmt", ["parquet", "json"])
+def test_published_reports_keep_the_last_good_version(spark, odd, scratch, fmt):
     path = os.path.join(scratch, "published")
     reports = refresh.build_returns_reports(odd)
     low = {name: 1 for name in refresh.MAIN_FLOORS}
-    manifest = refresh.publish_returns_reports(spark, reports, path, "2026-07-01", low)
+    manifest = refresh.publish_returns_reports(spark, reports, path, "2026-07-01", low, fmt)
     counts = {name: df.count() for name, df in reports.items()}
     got = {}
     for r in manifest.collect():
@@ -72,12 +73,12 @@ def test_published_reports_keep_the_last_good_version(spark, odd, scratch):
 
     # a main report under its floor: nothing is written, the last good version stays current
     high = dict(low, amazon_skus=10 ** 9)
-    assert refresh.publish_returns_reports(spark, reports, path, "2026-07-02", high).count() == 0
+    assert refresh.publish_returns_reports(spark, reports, path, "2026-07-02", high, fmt=fmt).count() == 0
     assert refresh.current_report_folder(spark, path) == good
 
     # an empty mismatch list: both previous lists are carried over, marked not fresh
     thin = dict(reports, ebay_mismatch=reports["ebay_mismatch"].limit(0))
-    carried = refresh.publish_returns_reports(spark, thin, path, "2026-07-02", low)
+    carried = refresh.publish_returns_reports(spark, thin, path, "2026-07-02", low, fmt)
     rows = {(r["report"], r["ccy"]): (r["rows"], r["fresh"]) for r in carried.collect()}
     before = {(r["report"], r["ccy"]): r["rows"] for r in manifest.collect()}
     for name in refresh.MISMATCH_REPORTS:
@@ -86,6 +87,8 @@ def test_published_reports_keep_the_last_good_version(spark, odd, scratch):
                 assert rows[(rep, ccy)] == (n, False)
     assert refresh.current_report_folder(spark, path) != good
     assert len(V.commits(spark, path)) == 2
+    skus = spark.read.format(fmt).load(os.path.join(refresh.current_report_folder(spark, path), "amazon_skus"))
+    assert skus.count() == counts["amazon_skus"]
 
 
 def test_change_log_rerun_adds_nothing(spark, scratch):
