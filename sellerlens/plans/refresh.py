@@ -105,7 +105,7 @@ def publish_returns_reports(spark: SparkSession, reports: dict[str, DataFrame],
 
 
 def _writer(df: DataFrame, fmt: str):
-    w = df.write.mode("overwrite").partitionBy("ccy").format(fmt)
+    w = df.write.mode("errorifexists").partitionBy("ccy").format(fmt)
     return w.option("header", "true") if fmt == "csv" else w
 
 

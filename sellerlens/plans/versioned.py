@@ -90,9 +90,12 @@ def read_current(spark: SparkSession, path: str, name: str | None = None) -> Dat
 
 def commit_frame(spark: SparkSession, path: str, df: DataFrame, meta: dict | None = None,
                  partition_by: list[str] | None = None) -> dict:
-    """Write ``df`` as the next version at ``path`` and make it current."""
+    """Write ``df`` as the next version at ``path`` and make it current.
+
+    The version folder is new; the write fails rather than replace anything.
+    """
     version, folder = new_folder(spark, path)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(_join(path, folder))
