@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import uuid
 from functools import reduce
 
@@ -28,6 +29,7 @@ AS_OF = R.DEFAULT_AS_OF
 MAIN_FLOORS = {"amazon_reasons": 40, "amazon_skus": 900, "ebay_reasons": 20, "ebay_skus": 250}
 MISMATCH_REPORTS = ("amazon_mismatch", "ebay_mismatch")
 MANIFEST_SCHEMA = "report string, ccy string, rows bigint, fresh boolean"
+LOAD_REPORTS = "_load_reports"
 
 
 def _tag(root: str) -> str:
@@ -161,10 +163,22 @@ def load_order_lines(spark: SparkSession, batch: DataFrame, path: str) -> tuple[
     written = fresh.count()
     fresh.repartitionByRange("order_month", "order_item_info").write.mode("append") \
          .partitionBy("order_month").parquet(path)
-    report = {"rows_read": read_rows, "rows_written": written, "dropped_repeats": read_rows - written}
+    report = {"rows_read": read_rows, "rows_written": written, "dropped_repeats": read_rows - written,
+              "loaded_at": dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")}
+    # kept beside the table; Spark's readers skip folders whose names start with "_"
+    name = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.json"
+    storage.create_text(spark, f"{path.rstrip('/')}/{LOAD_REPORTS}/{name}", json.dumps(report, sort_keys=True))
     return read_line_table(spark, path, cols), report
 
 
+def load_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Every load report of the line table at ``path``: rows read, written and dropped as repeats."""
+    return spark.read.schema("loaded_at string, rows_read bigint, rows_written bigint, dropped_repeats bigint") \
+                .json(f"{path.rstrip('/')}/{LOAD_REPORTS}") \
+                .select(F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"), "rows_read", "rows_written",
+                        "dropped_repeats")
+
+
 def read_line_table(spark: SparkSession, path: str, cols: list[str] | None = None) -> DataFrame:
     """The clean line table with ``order_month`` typed as a date."""
     table = spark.read.parquet(path)

@@ -33,6 +33,10 @@ def test_order_line_load_is_rerunnable(spark, odd, scratch):
     assert any(n.startswith("order_month=") for n in os.listdir(path))
     bad_month = table.filter(F.trunc(F.to_date("order_date"), "month") != F.col("order_month")).count()
     assert bad_month == 0
+    reports = refresh.load_reports(spark, path).collect()
+    assert sorted(r["rows_written"] for r in reports) == sorted(
+        [first["rows_written"], second["rows_written"], third["rows_written"]])
+    assert all(r["rows_read"] == r["rows_written"] + r["dropped_repeats"] for r in reports)
 
 
 def test_order_line_load_rejects_a_mistyped_column(spark, odd, scratch):
