@@ -54,6 +54,21 @@ def window_start(as_of=DEFAULT_AS_OF, months: int = 3) -> dt.date:
     return add_months(as_of, -months)
 
 
+def line_dates(lines: DataFrame, start, end) -> Column:
+    """Order-date window [start, end) on order lines.
+
+    On the month-partitioned line table the same window is also stated on
+    ``order_month``, so Spark skips the month folders outside it.
+    """
+    cond = _date_bounds("order_date", start, end, True)
+    if "order_month" in lines.columns:
+        if start is not None:
+            cond = cond & (F.col("order_month") >= F.lit(as_date(start).replace(day=1).isoformat()).cast("date"))
+        if end is not None:
+            cond = cond & (F.col("order_month") < F.lit(as_date(end).isoformat()).cast("date"))
+    return cond
+
+
 def _date_bounds(c: str, start, end, is_timestamp: bool) -> Column:
     cond = F.lit(True)
     cast = "timestamp_ntz" if is_timestamp else "date"
@@ -459,7 +474,7 @@ def return_rate(lines: DataFrame, amazon: DataFrame, ebay: DataFrame, as_of=DEFA
     end = as_date(as_of)
     start = end - dt.timedelta(days=days)
     sold = lines.filter(F.col("source").isin(1, 2) & (F.col("order_status") == "Completed")
-                        & _date_bounds("order_date", start, end, True) & F.col("sku").isNotNull()) \
+                        & line_dates(lines, start, end) & F.col("sku").isNotNull()) \
                 .select(F.col("source").cast("int").alias("channel"), "order_id", "sku")
     returned = (amazon.select(F.lit(1).alias("channel"), "order_id")
                 .unionByName(ebay.filter(F.col("res_his_order") == 0).select(F.lit(2).alias("channel"), "order_id"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.functions import skus as S
 from sellerlens.functions.money import WIDE, cents, exact, exact_sum, int_ratio, money_sum, pct
-from sellerlens.operators.returns import _date_bounds, add_months, as_date
+from sellerlens.operators.returns import _date_bounds, add_months, as_date, line_dates
 
 COMPLETED = "Completed"
 DEFAULT_START = dt.date(2026, 4, 1)
@@ -29,7 +29,7 @@ EBAY_AD_FEES = ["AD_FEE", "PREMIUM_AD_FEES"]
 
 def completed_lines(lines: DataFrame, start=None, end=None, sources=None) -> DataFrame:
     """Completed order lines in [start, end), each loaded line once."""
-    cond = (F.col("order_status") == COMPLETED) & _date_bounds("order_date", start, end, True)
+    cond = (F.col("order_status") == COMPLETED) & line_dates(lines, start, end)
     if sources:
         cond = cond & F.col("source").isin(*sources)
     return lines.filter(cond).dropDuplicates(["order_item_info"])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sellerlens.operators import returns as R
+from sellerlens.operators import sales as S
 from sellerlens.plans import ads, refresh
 from sellerlens.plans import versioned as V
 from sellerlens.sources import SchemaError, Tables
@@ -102,3 +103,14 @@ def test_change_log_rerun_adds_nothing(spark, scratch):
     again = sorted(ads.ad_change_capture(spark, root, log_path=log).collect(), key=str)
     assert first == again
     assert len(first) == ads.change_history(spark, root).count()
+
+
+def test_reports_on_the_loaded_line_table_skip_other_months(spark, odd, scratch):
+    table, _ = refresh.load_order_lines(spark, odd.order_lines, os.path.join(scratch, "lines"))
+    on_table = S.revenue_summary(table)
+    plan = on_table._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_month" in plan and "(order_month" in plan
+    assert sorted(on_table.collect(), key=str) == sorted(S.revenue_summary(odd.order_lines).collect(), key=str)
+    rate = R.return_rate(table, odd.amazon_returns, odd.ebay_returns)
+    assert sorted(rate.collect(), key=str) == sorted(
+        R.return_rate(odd.order_lines, odd.amazon_returns, odd.ebay_returns).collect(), key=str)
