@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlens.functions.frames import join_null_safe, pick_one, row_number_within, top_value
-from sellerlens.functions.money import exact_sum, money, money_per, money_sum, pct
+from sellerlens.functions.money import exact_sum, int_ratio, money, money_per, money_sum, pct
 
 UNSPECIFIED = "UNSPECIFIED"
 UNATTRIBUTED = "(UNATTRIBUTED — no matching order line)"
@@ -359,7 +359,6 @@ def reason_concentration(amazon: DataFrame, as_of=DEFAULT_AS_OF, months: int = 3
         F.countDistinct("sku").alias("skus_affected"),
         money_sum("refund").alias("refund"),
     )
-    from sellerlens.functions.money import int_ratio
     return agg.select("ccy", "reason", "returns", "skus_affected",
                       int_ratio("returns", "skus_affected", 2).cast("double").alias("returns_per_sku"),
                       "refund")
