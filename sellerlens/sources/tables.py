@@ -71,3 +71,21 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+
+def declared_ddl(name: str) -> str:
+    """The declared schema of a table as a DDL string."""
+    return ", ".join(f"`{c}` {t}" for c, t in SCHEMAS[name])
+
+
+def read_batch(spark: SparkSession, path: str, name: str, fmt: str = "csv") -> DataFrame:
+    """Read a delivered batch file (CSV with a header, or JSON lines) with a table's declared schema.
+
+    Parsing fails on the first malformed value instead of turning it into a
+    null, and a CSV header must name the declared columns in order, so a
+    missing or mistyped column fails the read.
+    """
+    reader = spark.read.schema(declared_ddl(name)).option("mode", "FAILFAST")
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("enforceSchema", "false")
+    return reader.format(fmt).load(path)

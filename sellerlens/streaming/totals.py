@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sellerlens.functions.money import exact, money_sum
 from sellerlens.operators import returns as R
-from sellerlens.sources import SCHEMAS, storage
+from sellerlens.sources import declared_ddl, storage
 from sellerlens.sources.tables import table_path
 from sellerlens.streaming.sink import KeyedTableSink
 
@@ -25,10 +25,6 @@ SALES_KEY = ["market_place", "order_day"]
 COMPLETED = "Completed"
 
 
-def declared_ddl(name: str) -> str:
-    return ", ".join(f"`{c}` {t}" for c, t in SCHEMAS[name])
-
-
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a table's Parquet files with its declared schema.
 

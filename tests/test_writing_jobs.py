@@ -10,7 +10,7 @@ from sellerlens.operators import returns as R
 from sellerlens.operators import sales as S
 from sellerlens.plans import ads, refresh
 from sellerlens.plans import versioned as V
-from sellerlens.sources import SchemaError, Tables
+from sellerlens.sources import SchemaError, Tables, read_batch
 from tests.conftest import data_root
 
 
@@ -114,3 +114,19 @@ def test_reports_on_the_loaded_line_table_skip_other_months(spark, odd, scratch)
     rate = R.return_rate(table, odd.amazon_returns, odd.ebay_returns)
     assert sorted(rate.collect(), key=str) == sorted(
         R.return_rate(odd.order_lines, odd.amazon_returns, odd.ebay_returns).collect(), key=str)
+
+
+def test_csv_batch_loads_like_parquet(spark, odd, scratch):
+    csv_dir = os.path.join(scratch, "batch_csv")
+    odd.order_lines.write.option("header", "true").csv(csv_dir)
+    batch = read_batch(spark, csv_dir, "order_lines", "csv")
+    table, report = refresh.load_order_lines(spark, batch, os.path.join(scratch, "lines"))
+    assert report["rows_read"] == odd.order_lines.count()
+    assert table.count() == odd.order_lines.select("order_item_info").distinct().count()
+
+    # a batch missing a column fails the load and leaves the table as it was
+    short_dir = os.path.join(scratch, "batch_short")
+    odd.order_lines.drop("sku").write.option("header", "true").csv(short_dir)
+    with pytest.raises(Exception):
+        refresh.load_order_lines(spark, read_batch(spark, short_dir, "order_lines", "csv"), os.path.join(scratch, "lines"))
+    assert refresh.read_line_table(spark, os.path.join(scratch, "lines")).count() == table.count()
