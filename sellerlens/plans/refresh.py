@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 import json
 import uuid
 from functools import reduce
@@ -68,7 +69,8 @@ def publish_returns_reports(spark: SparkSession, reports: dict[str, DataFrame],
 
     The reports are kept in executor memory (spilling to disk) between the
     count and the write; they are deterministic, so a lost partition is
-    simply recomputed. All six are counted per currency in one job.
+    simply recomputed. The six reports are counted, and later written, by
+    concurrent Spark jobs.
     ``fmt`` is the file format of the published folders (``parquet``,
     ``json`` for a page that embeds the data, or ``csv`` with a header); a
     published set keeps one format, so carried lists are read back in it.
@@ -86,17 +88,21 @@ def publish_returns_reports(spark: SparkSession, reports: dict[str, DataFrame],
         day = V.as_iso(as_of)
         version, folder = V.new_folder(spark, path, label=day)
         target = f"{path.rstrip('/')}/{folder}"
-        fresh, carried = {}, {}
-        for name, df in kept.items():
-            if name in MISMATCH_REPORTS and carry:
-                fresh[name] = False
-                if previous and storage.exists(spark, f"{previous}/{name}"):
-                    old = _reader(spark, fmt, df.schema).load(f"{previous}/{name}")
-                    _writer(old, fmt).save(f"{target}/{name}")
-                    carried[name] = _reader(spark, fmt, df.schema).load(f"{target}/{name}")
-                continue
-            fresh[name] = True
-            _writer(df, fmt).save(f"{target}/{name}")
+        fresh = {name: not (name in MISMATCH_REPORTS and carry) for name in kept}
+        carried = {}
+
+        def write(name: str) -> None:
+            df = kept[name]
+            if fresh[name]:
+                _writer(df, fmt).save(f"{target}/{name}")
+            elif previous and storage.exists(spark, f"{previous}/{name}"):
+                old = _reader(spark, fmt, df.schema).load(f"{previous}/{name}")
+                _writer(old, fmt).save(f"{target}/{name}")
+                carried[name] = _reader(spark, fmt, df.schema).load(f"{target}/{name}")
+
+        # the six writes are independent Spark jobs; submitting them together keeps the cluster busy
+        with ThreadPoolExecutor(max_workers=len(kept)) as pool:
+            list(pool.map(write, kept))
         V.commit(spark, path, version, folder, {"as_of": day, "fresh": fresh, "format": fmt})
         rows = [(r, ccy, n, True) for (r, ccy), n in per_ccy.items() if fresh.get(r)]
         rows += [(r, ccy, n, False) for (r, ccy), n in rows_per_ccy(carried).items()]
@@ -119,12 +125,22 @@ def _reader(spark: SparkSession, fmt: str, schema):
 
 
 def rows_per_ccy(reports: dict[str, DataFrame]) -> dict[tuple[str, str], int]:
-    """Row counts per (report, ccy), all reports in one job; a few rows per report reach the driver."""
-    if not reports:
-        return {}
-    parts = [df.groupBy(F.col("ccy").cast("string").alias("ccy")).agg(F.count(F.lit(1)).alias("rows"))
-               .select(F.lit(name).alias("report"), "ccy", "rows") for name, df in reports.items()]
-    return {(r["report"], r["ccy"]): int(r["rows"]) for r in reduce(DataFrame.unionByName, parts).collect()}
+    """Row counts per (report, ccy); a few rows per report reach the driver.
+
+    Each report is counted by its own Spark job and the jobs are submitted
+    together, so small reports do not wait for large ones.
+    """
+    def count(item):
+        name, df = item
+        rows = df.groupBy(F.col("ccy").cast("string").alias("ccy")).agg(F.count(F.lit(1)).alias("rows")).collect()
+        return {(name, r["ccy"]): int(r["rows"]) for r in rows}
+
+    out: dict[tuple[str, str], int] = {}
+    if reports:
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            for part in pool.map(count, reports.items()):
+                out.update(part)
+    return out
 
 
 def returns_report_refresh(spark: SparkSession, root: str, as_of=AS_OF, publish_path: str | None = None,
