@@ -38,16 +38,25 @@ def _tag(root: str) -> str:
 
 
 def build_returns_reports(t: Tables, as_of=AS_OF) -> dict[str, DataFrame]:
-    """The six reports of the daily returns refresh, keyed by report name."""
-    reasons = R.reason_summary(t.amazon_returns, t.ebay_returns, as_of)
-    return {
-        "amazon_reasons": reasons.filter(F.col("platform") == "amazon"),
-        "ebay_reasons": reasons.filter(F.col("platform") == "ebay"),
-        "amazon_skus": R.sku_summary(t.amazon_returns, as_of),
-        "ebay_skus": R.allocated_sku_summary(R.allocate_refunds(t.ebay_returns, t.order_lines, as_of)),
-        "amazon_mismatch": R.mismatch_candidates(t.amazon_returns, t.listings, as_of),
-        "ebay_mismatch": R.bridged_mismatch_candidates(t.ebay_returns, t.order_lines, t.listings, as_of),
+    """The six reports of the daily returns refresh, keyed by report name.
+
+    The plans are independent, so they are analysed side by side.
+    """
+    builders = {
+        "amazon_reasons": lambda: R.reason_summary(t.amazon_returns, t.ebay_returns, as_of)
+                                   .filter(F.col("platform") == "amazon"),
+        "ebay_reasons": lambda: R.reason_summary(t.amazon_returns, t.ebay_returns, as_of)
+                                 .filter(F.col("platform") == "ebay"),
+        "amazon_skus": lambda: R.sku_summary(t.amazon_returns, as_of),
+        "ebay_skus": lambda: R.allocated_sku_summary(R.allocate_refunds(t.ebay_returns, t.order_lines, as_of)),
+        "amazon_mismatch": lambda: R.mismatch_candidates(t.amazon_returns, t.listings, as_of),
+        "ebay_mismatch": lambda: R.bridged_mismatch_candidates(t.ebay_returns, t.order_lines, t.listings, as_of),
     }
+    for name in ("amazon_returns", "ebay_returns", "order_lines", "listings"):
+        getattr(t, name)
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        built = dict(zip(builders, pool.map(lambda b: b(), builders.values())))
+    return built
 
 
 def current_report_folder(spark: SparkSession, path: str) -> str | None:
