@@ -265,6 +265,7 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[
 
 
 def stamp(df: DataFrame, at) -> DataFrame:
+    """Rows as first written at ``at``: created and updated at that moment."""
     ts = F.lit(V.as_iso_ts(at)).cast("timestamp_ntz")
     return df.withColumn("created_at", ts).withColumn("updated_at", ts)
 
