@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerlens.functions import skus as S
-from sellerlens.session import work_dir
+from sellerlens.functions.graph import connected_components
 
 LISTING_KEY = ["ref_id", "which_channel", "market_place", "sub_source"]
 
@@ -149,51 +149,6 @@ def bridge_issues(listings: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- SKU identity groups
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
-                .filter(F.col("a") != F.col("b")).distinct()
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    both = _undirected(e)
-    m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return both.join(m, "a").filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    both = _undirected(e)
-    low = both.filter(F.col("b") < F.col("a"))
-    m = low.groupBy("a").agg(F.min("b").alias("m"))
-    linked = low.join(m, "a").select(F.col("b").alias("a"), "m")
-    selfs = m.select("a", "m")
-    return linked.unionByName(selfs).filter(F.col("a") != F.col("m")).select("a", F.col("m").alias("b"))
-
-
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Component of every node: ``(node, group_id)`` with the smallest member as id.
-
-    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
-    every component into a star around its smallest node in a logarithmic
-    number of rounds, however long its chains are. Each round is checkpointed
-    so lineage stays short; the loop stops when a round changes no edge.
-    """
-    work_dir(edges.sparkSession)
-    e = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) \
-             .filter(F.col("a") != F.col("b")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    link = _undirected(e).groupBy("a").agg(F.min("b").alias("m"))
-    return nodes.join(link.withColumnRenamed("a", "node"), "node", "left") \
-                .select("node", F.least(F.coalesce("m", "node"), F.col("node")).alias("group_id"))
-
-
 def sku_identity_groups(listings: DataFrame) -> DataFrame:
     """Group every SKU spelling the catalogue links, transitively, into one identity.
 
