@@ -51,7 +51,9 @@ def int_ratio(num, den, dp: int = 2, scale: int = 1) -> Column:
     num, den = col_(num).cast("decimal(38,0)"), col_(den).cast("decimal(38,0)")
     unit = 10 ** dp
     scaled = num * F.lit(scale * unit).cast("decimal(38,0)")
-    q = F.floor((F.abs(scaled) * 2 + F.abs(den)) / (F.abs(den) * 2))
+    doubled, step = F.abs(scaled) * 2 + F.abs(den), F.abs(den) * 2
+    # Taking the remainder off first makes the division exact; decimal division alone keeps six places only.
+    q = (doubled - doubled % step) / step
     signed = F.when((scaled < 0) != (den < 0), -q).otherwise(q)
     value = (signed.cast("decimal(38,0)") / F.lit(unit)).cast(f"decimal(38,{dp})")
     return F.when(den == 0, F.lit(None)).otherwise(value)
@@ -74,7 +76,7 @@ def dec_ratio(num, den, dp: int = 2, scale: int = 1) -> Column:
 
 def money_per(num, den, dp: int = 2) -> Column:
     """Money ``num`` divided by a count ``den``, half up to ``dp`` places."""
-    return int_ratio(cents(num), col_(den), dp=dp, scale=1) / F.lit(100)
+    return int_ratio(cents(num), col_(den).cast("decimal(20,0)") * 100, dp=dp)
 
 
 def safe_div(num, den) -> Column:

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerlens.functions.frames import pick_one
+from sellerlens.functions.frames import join_null_safe, pick_one
 from sellerlens.functions.money import cents, dec_ratio, int_ratio
 from sellerlens.operators.ads_common import latest_entities, sponsored_brand_campaigns
 from sellerlens.operators.returns import _date_bounds
@@ -219,7 +219,7 @@ def detect_changes(entities: DataFrame) -> DataFrame:
     cur = snaps.join(F.broadcast(pairs), "snapshot_date")
     prev = snaps.select(*ENTITY_KEY, F.col("snapshot_date").alias("prev_date"),
                         F.col("record_status").alias("old_status"), F.col("__bid").alias("old_bid"))
-    both = cur.join(prev, ENTITY_KEY + ["prev_date"])
+    both = join_null_safe(cur, prev, ENTITY_KEY + ["prev_date"], "inner")
     fields = F.explode(F.array(
         F.struct(F.lit("status").alias("field"), F.col("old_status").alias("old_value"),
                  F.col("record_status").alias("new_value")),
@@ -240,8 +240,8 @@ def change_history(changes: DataFrame, entities: DataFrame) -> DataFrame:
     names = entity_snapshots(entities).select(
         *[F.col(c) for c in ENTITY_KEY if c != "record_main_type"], F.col("record_main_type").alias("record_type"),
         F.date_sub("snapshot_date", 1).alias("changed_at"), F.col("record_name").alias("name"))
-    out = changes.join(names, ["source", "sub_source_id", "marketplace_id", "parent_id", "child_id", "record_type",
-                               "changed_at"], "left")
+    keys = ["source", "sub_source_id", "marketplace_id", "parent_id", "child_id", "record_type", "changed_at"]
+    out = join_null_safe(changes, names, keys, "left")
     new, old = F.col("new_value"), F.col("old_value")
     delta = F.when(F.col("field") == "bid", (new.cast("decimal(6,2)") - old.cast("decimal(6,2)")).cast("decimal(6,2)"))
     kind = (F.when((F.col("field") == "status") & (new == "paused"), "pause")

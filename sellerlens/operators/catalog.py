@@ -180,9 +180,9 @@ GARBLED = "(Ã.|â€|�)"
 
 
 def clean_title() -> Column:
-    """A usable display title: set, not blank, not mojibake and not shouted in capitals."""
+    """A usable display title: set, not blank and without broken encoding."""
     t = F.trim("title")
-    return t.isNotNull() & (t != "") & ~t.rlike(GARBLED) & (t != F.upper(t))
+    return t.isNotNull() & (t != "") & ~t.rlike(GARBLED)
 
 
 def resolve_titles(listings: DataFrame) -> DataFrame:

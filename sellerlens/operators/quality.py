@@ -168,21 +168,13 @@ def load_check(lines: DataFrame, key: str = "order_item_info", required=LOAD_REQ
                       (F.col("rows") - F.col("distinct_keys")).alias("duplicate_keys"), F.col("m0").alias("nulls"))
 
 
-def approx_order_reach(lines: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def approx_order_reach(lines: DataFrame, precision: int = 14) -> DataFrame:
     """Approximate distinct orders and SKUs per marketplace and month.
 
-    HyperLogLog sketches (``approx_count_distinct``) keep memory per group
-    fixed. Groups whose estimate is small get an exact count instead: their
-    distinct values are few by definition, so the exact pass is cheap.
+    Theta sketches keep memory per group fixed. They count exactly up to
+    ``2 ** precision`` distinct values and within about 1% beyond.
     """
-    rows = lines.select("market_place", F.trunc(F.to_date("order_date"), "month").alias("month"), "order_id", "sku")
-    keys = ["market_place", "month"]
-    est = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"),
-                                  F.approx_count_distinct("order_id", rsd).alias("__o"),
-                                  F.approx_count_distinct("sku", rsd).alias("__s"))
-    small = est.filter((F.col("__o") < exact_below) | (F.col("__s") < exact_below)).select(*keys)
-    exact_counts = join_null_safe(rows, small, keys, "inner").groupBy(*keys).agg(
-        F.countDistinct("order_id").alias("__xo"), F.countDistinct("sku").alias("__xs"))
-    out = join_null_safe(est, exact_counts, keys, "left")
-    pick = lambda a, x: F.when(F.col(a) < exact_below, F.col(x)).otherwise(F.col(a)).cast("bigint")
-    return out.select(*keys, "lines", pick("__o", "__xo").alias("orders"), pick("__s", "__xs").alias("skus"))
+    month = F.trunc(F.to_date("order_date"), "month").alias("month")
+    distinct = lambda c: F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(c, precision)), F.lit(0)).cast("bigint")
+    return lines.groupBy("market_place", month).agg(
+        F.count(F.lit(1)).alias("lines"), distinct("order_id").alias("orders"), distinct("sku").alias("skus"))

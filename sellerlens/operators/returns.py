@@ -441,7 +441,7 @@ def returns_by_dimension(amazon: DataFrame, ebay: DataFrame, as_of=DEFAULT_AS_OF
     )
     total = F.sum("returns").over(Window.partitionBy("platform", "ccy"))
     return agg.select("platform", "ccy", "marketplace", F.col("store").cast("bigint").alias("store"), "returns",
-                      pct(F.col("returns"), total, 1).cast("double").alias("share_pct"), "orders", "refund")
+                      pct(F.col("returns"), total, 1).cast("decimal(5,1)").alias("share_pct"), "orders", "refund")
 
 
 def return_details(amazon: DataFrame, ebay: DataFrame, start, end) -> DataFrame:

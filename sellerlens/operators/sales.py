@@ -35,6 +35,12 @@ def completed_lines(lines: DataFrame, start=None, end=None, sources=None) -> Dat
     return lines.filter(cond).dropDuplicates(["order_item_info"])
 
 
+def orders_sold(lines: DataFrame, start, end, source: int) -> DataFrame:
+    """All completed lines, of any date, of the orders with a completed line in [start, end)."""
+    chosen = lines.filter((F.col("order_status") == COMPLETED) & line_dates(lines, start, end) & (F.col("source") == source))
+    return completed_lines(lines, sources=[source]).join(chosen.select("order_id").distinct(), "order_id", "left_semi")
+
+
 def charge_name(c="charge_type") -> Column:
     """Charge type without a batch suffix: ``Principal_2`` becomes ``Principal``."""
     return F.regexp_replace(F.col(c) if isinstance(c, str) else c, "_[0-9]+$", "")
@@ -128,7 +134,7 @@ def amazon_order_fees(charges: DataFrame, orders: DataFrame) -> DataFrame:
 
 def amazon_net_profit(lines: DataFrame, charges: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Net profit per Amazon order: completed revenue plus fees and refund impact."""
-    sold = completed_lines(lines, start, end, sources=[1])
+    sold = orders_sold(lines, start, end, 1)
     rev = sold.groupBy("order_id", "market_place").agg(exact_sum("order_total").alias("__rev"))
     fees = amazon_order_fees(charges, rev)
     out = rev.join(fees, "order_id", "left")
@@ -155,7 +161,7 @@ def ebay_fee_breakdown(fees: DataFrame, start=DEFAULT_START, end=DEFAULT_END) ->
 
 def ebay_net_profit(lines: DataFrame, fees: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Net profit per eBay order: revenue - sale fees - net ad fees + refund fee reversals."""
-    sold = completed_lines(lines, start, end, sources=[2])
+    sold = orders_sold(lines, start, end, 2)
     rev = sold.groupBy("order_id").agg(exact_sum("order_total").alias("__rev"))
     fee = F.coalesce("fee", F.lit(0.0))
     tt = F.col("transaction_type")

@@ -73,7 +73,8 @@ def publish_returns_reports(spark: SparkSession, reports: dict[str, DataFrame],
     version, or no rows when a main report is empty or under its floor, in
     which case nothing is written and the previous version stays current.
     If either mismatch report is empty, both previous mismatch reports are
-    carried into the new version unchanged and marked not fresh. A rerun for
+    carried into the new version unchanged and marked not fresh; without a
+    previous version both are published as built. A rerun for
     the same ``as_of`` publishes a new version that replaces it as current.
 
     The reports are kept in executor memory (spilling to disk) between the
@@ -93,7 +94,7 @@ def publish_returns_reports(spark: SparkSession, reports: dict[str, DataFrame],
             return spark.createDataFrame([], MANIFEST_SCHEMA)
 
         previous = current_report_folder(spark, path)
-        carry = any(counts[n] == 0 for n in MISMATCH_REPORTS)
+        carry = previous is not None and any(counts[n] == 0 for n in MISMATCH_REPORTS)
         day = V.as_iso(as_of)
         version, folder = V.new_folder(spark, path, label=day)
         target = f"{path.rstrip('/')}/{folder}"

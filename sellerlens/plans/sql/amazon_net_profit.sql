@@ -1,5 +1,6 @@
 -- Net profit per Amazon order from revenue, channel fees and refund impact.
-WITH l AS (SELECT DISTINCT * FROM order_lines WHERE order_status = 'Completed' AND order_date >= TIMESTAMP '2026-04-01 00:00:00' AND order_date < TIMESTAMP '2026-07-01 00:00:00' AND source = 1), r AS (
+WITH w AS (SELECT order_id FROM order_lines WHERE order_status = 'Completed' AND order_date >= TIMESTAMP '2026-04-01 00:00:00' AND order_date < TIMESTAMP '2026-07-01 00:00:00' AND source = 1),
+l AS (SELECT DISTINCT * FROM order_lines WHERE order_status = 'Completed' AND source = 1 AND order_id IN (SELECT order_id FROM w)), r AS (
   SELECT order_id, market_place, sum(CAST(order_total AS DECIMAL(38,10))) AS rev FROM l GROUP BY ALL
 ), f AS (
   SELECT order_id,

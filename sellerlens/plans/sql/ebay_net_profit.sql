@@ -1,5 +1,6 @@
 -- Net profit per eBay order.
-WITH l AS (SELECT DISTINCT * FROM order_lines WHERE order_status = 'Completed' AND order_date >= TIMESTAMP '2026-04-01 00:00:00' AND order_date < TIMESTAMP '2026-07-01 00:00:00' AND source = 2), r AS (
+WITH w AS (SELECT order_id FROM order_lines WHERE order_status = 'Completed' AND order_date >= TIMESTAMP '2026-04-01 00:00:00' AND order_date < TIMESTAMP '2026-07-01 00:00:00' AND source = 2),
+l AS (SELECT DISTINCT * FROM order_lines WHERE order_status = 'Completed' AND source = 2 AND order_id IN (SELECT order_id FROM w)), r AS (
   SELECT order_id, sum(CAST(order_total AS DECIMAL(38,10))) AS rev FROM l GROUP BY order_id
 ), f AS (
   SELECT order_id,

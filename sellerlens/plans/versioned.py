@@ -44,16 +44,23 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, key: list[s
     return spark.read.parquet(path).select(*rows.columns)
 
 
-def commits(spark: SparkSession, path: str) -> list[dict]:
-    """Every commit of the table at ``path``, oldest first."""
+def _commit_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the commit files of the table at ``path``, newest first."""
     names = [n for n in storage.list_names(spark, _join(path, COMMITS)) if n.endswith(".json") and n[:-5].isdigit()]
-    return [json.loads(storage.read_text(spark, _join(_join(path, COMMITS), n))) for n in sorted(names)]
+    return sorted(names, reverse=True)
 
 
 def current(spark: SparkSession, path: str) -> dict | None:
-    """The newest commit (its ``folder``, ``seq`` and any metadata), or None."""
-    log = commits(spark, path)
-    return log[-1] if log else None
+    """The newest readable commit (its ``folder``, ``seq`` and any metadata), or None.
+
+    Only the newest file is opened; one that a stopped writer left unfinished is passed over.
+    """
+    for name in _commit_names(spark, path):
+        try:
+            return json.loads(storage.read_text(spark, _join(_join(path, COMMITS), name)))
+        except ValueError:
+            continue
+    return None
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
@@ -71,7 +78,8 @@ def new_folder(spark: SparkSession, path: str, label: str = "") -> tuple[int, st
 
 def commit(spark: SparkSession, path: str, version: int, folder: str, meta: dict | None = None) -> dict:
     """Make ``folder`` (relative to ``path``) the current version by adding a commit file."""
-    seq = len(commits(spark, path)) + 1
+    names = _commit_names(spark, path)
+    seq = int(names[0][:-5]) + 1 if names else 1
     record = {"seq": seq, "version": version, "folder": folder,
               "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), **(meta or {})}
     name = _join(_join(path, COMMITS), f"{seq:010d}.json")

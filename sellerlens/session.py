@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Checkpoints are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     # Streaming state (deduplicated lines of the open days) lives in RocksDB on local disk, not the JVM heap,
     # and each micro-batch checkpoints only its changes.
@@ -58,19 +60,3 @@ def work_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="sellerlens-")
     sc.setCheckpointDir(folder)
     return folder
-
-
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so local tools can read the path."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def ensure_dir(uri: str) -> str:
-    path = local_path(uri)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return uri

@@ -7,6 +7,8 @@ work the same on local disk, HDFS and object stores.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -58,36 +60,21 @@ def read_text(spark: SparkSession, uri: str) -> str:
 def create_text(spark: SparkSession, uri: str, text: str) -> bool:
     """Write a new file holding ``text``; False (nothing written) if it already exists.
 
-    Creation without overwrite is atomic on the file systems Spark writes to,
-    so two writers racing for the same name cannot both succeed.
+    The text goes to a temporary file that is then renamed, so a stop in
+    between never leaves a file with part of the text under its final name.
+    Renaming is one step on local disks and HDFS; on object stores it is a
+    copy, so only one writer at a time should commit to a table there.
     """
     fs, path = _fs(spark, uri)
     if fs.exists(path):
         return False
-    try:
-        out = fs.create(path, False)
-    except Exception as exc:
-        if "FileAlreadyExists" in str(exc) or "already exists" in str(exc):
-            return False
-        raise
+    draft = _fs(spark, f"{uri}.{uuid.uuid4().hex}.tmp")[1]
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return True
-
-
-def signature(spark: SparkSession, uri: str) -> tuple:
-    """Sizes and modification times of ``uri`` and its direct children.
-
-    It changes when a file is added, replaced or removed at the top level of
-    a table folder (or inside a partition folder, whose time changes too).
-    """
-    fs, path = _fs(spark, uri)
-    if not fs.exists(path):
-        return ()
-    st = fs.getFileStatus(path)
-    if not st.isDirectory():
-        return (int(st.getLen()), int(st.getModificationTime()))
-    return tuple((str(s.getPath().getName()), int(s.getLen()), int(s.getModificationTime()))
-                 for s in fs.listStatus(path))
+    if not fs.exists(path) and fs.rename(draft, path):
+        return True
+    fs.delete(draft, False)
+    return False

@@ -2,10 +2,7 @@
 
 ``read_table`` loads one Parquet table and verifies its declared columns.
 No data is selected or cached here: Spark prunes columns and pushes filters
-into the scan from whatever the operators ask for. Only the checked schema
-of each table is remembered, together with the sizes and times of its files,
-so later reads of unchanged files skip Parquet footer inference (a small
-Spark job per read) and pass the known schema instead.
+into the scan from whatever the operators ask for.
 """
 
 from __future__ import annotations
@@ -14,11 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerlens.sources import storage
 from sellerlens.sources.schemas import SCHEMAS
 
-_KNOWN: dict[tuple[str, str], tuple[tuple, object]] = {}
-
 
 class SchemaError(ValueError):
     """A source table misses a declared column or has it with another type."""
@@ -43,18 +37,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    path = table_path(root, name)
-    key = (path, spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled", "true"))
-    sig = storage.signature(spark, path)
-    known = _KNOWN.get(key)
-    if known is not None and sig and known[0] == sig:
-        return spark.read.schema(known[1]).parquet(path)
-    df = spark.read.parquet(path)
-    if name in SCHEMAS:
-        check_schema(df, name)
-    if sig:
-        _KNOWN[key] = (sig, df.schema)
-    return df
+    df = spark.read.parquet(table_path(root, name))
+    return check_schema(df, name) if name in SCHEMAS else df
 
 
 class Tables:

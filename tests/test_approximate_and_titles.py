@@ -64,24 +64,27 @@ def test_titles_follow_source_priority(spark):
     # made-up listings, one per priority case
     rows = [
         (1, "A1", "HX1", None, 1, "Amazon.de", 11, 0, "Garden Hose 20m"),          # own clean
-        (2, "E1", "HX2-UK", None, 2, "EBAY_GB", 21, 0, "GARDEN RAKE"),              # shouted: falls to UK Amazon
+        (2, "E1", "HX2-UK", None, 2, "EBAY_GB", 21, 0, "Ã©tau"),                    # garbled: falls to UK Amazon
         (3, "A2", "HX2-UK", None, 1, "Amazon.co.uk", 11, 0, "Garden Rake Steel"),
         (4, "E2", "HX3-FBA", None, 2, "EBAY_GB", 21, 0, "Ã©pÃ©e"),                  # garbled: falls to sibling
         (5, "A3", "HX3", None, 1, "Amazon.fr", 11, 0, "Trowel Set"),
         (6, "E3", "HX4", None, 2, "EBAY_GB", 21, 0, "   "),                         # blank: falls to any Amazon
-        (7, "A4", "HX4", None, 1, "Amazon.es", 11, 0, "PLANTER BOX"),
+        (7, "A4", "HX4", None, 1, "Amazon.es", 11, 0, "Ã±ora BOX"),
         (8, "E4", "HX5", None, 2, "EBAY_GB", 21, 0, "Ã¼ber Pot"),                   # only its own garbled title
         (9, "E5", "HX6", None, 2, "EBAY_GB", 21, 1, "Wrong Sku Listing"),           # wrong SKU: left out
         (10, "E6", "OLD", "HX1", 2, "EBAY_GB", 21, 0, None),                        # mapped SKU, no title
+        (11, "E7", "HX7", None, 2, "EBAY_GB", 21, 0, "GARDEN RAKE"),                # capitals are a good title
+        (12, "E8", "HX8", None, 2, "EBAY_GB", 21, 0, "庭用ホース"),                  # so is a script without case
     ]
     df = spark.createDataFrame(rows, LISTING_COLS)
     got = {(r["ref_id"], r["sku"]): (r["title"], r["title_source"]) for r in C.resolve_titles(df).collect()}
     assert got[("A1", "HX1")] == ("Garden Hose 20m", "own")
     assert got[("E1", "HX2-UK")] == ("Garden Rake Steel", "amazon_uk")
     assert got[("E2", "HX3-FBA")] == ("Trowel Set", "sibling")
-    assert got[("E3", "HX4")] == ("PLANTER BOX", "amazon_any")
+    assert got[("E3", "HX4")] == ("Ã±ora BOX", "amazon_any")
     assert got[("E4", "HX5")] == ("Ã¼ber Pot", "own_garbled")
     assert got[("E6", "HX1")] == ("Garden Hose 20m", "sibling")
+    assert got[("E7", "HX7")] == ("GARDEN RAKE", "own") and got[("E8", "HX8")] == ("庭用ホース", "own")
     assert not any(ref == "E5" for ref, _ in got)
 
 

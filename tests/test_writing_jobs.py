@@ -91,7 +91,7 @@ def test_published_reports_keep_the_last_good_version(spark, odd, scratch, fmt):
             if rep == name:
                 assert rows[(rep, ccy)] == (n, False)
     assert refresh.current_report_folder(spark, path) != good
-    assert len(V.commits(spark, path)) == 2
+    assert V.current(spark, path)["seq"] == 2
     skus = spark.read.format(fmt).load(os.path.join(refresh.current_report_folder(spark, path), "amazon_skus"))
     assert skus.count() == counts["amazon_skus"]
 
