@@ -133,15 +133,17 @@ def _candidates(members: DataFrame, groups: DataFrame, bits: DataFrame, across:
                  .filter(F.col("lead.group") < F.col("last"))
     open_ = placed.join(lead, "band")
     if across:
-        other = open_.select("band", F.col("id").alias("b"), F.col("group").alias("other"))
-        pairs = open_.join(other, "band").filter(F.col("group") < F.col("other")).select(F.col("id").alias("a"), "b")
-    else:
-        pairs = open_.filter(F.col("group") != F.col("lead.group")).select(F.col("id").alias("a"), F.col("lead.id").alias("b"))
+        # The estimate is part of the join, so only pairs that pass it leave the band.
+        one = open_.join(bits, "id").select("band", F.col("id").alias("a"), "group", F.col("bits").alias("bits_a"))
+        two = one.toDF("band", "b", "other", "bits_b")
+        return (one.join(two, "band").filter((F.col("group") < F.col("other")) & (estimated_similarity("bits_a", "bits_b") >= ESTIMATE_FLOOR))
+                .select("a", "b").distinct())
+    pairs = open_.filter(F.col("group") != F.col("lead.group")).select(F.col("id").alias("a"), F.col("lead.id").alias("b"))
     near = (pairs.distinct()
             .join(bits.select(F.col("id").alias("a"), F.col("bits").alias("bits_a")), "a")
             .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("bits_b")), "b")
-            .filter(estimated_similarity("bits_a", "bits_b") >= ESTIMATE_FLOOR).select("a", "b"))
-    return near if across else near.groupBy("a").agg(F.min("b").alias("b"))
+            .filter(estimated_similarity("bits_a", "bits_b") >= ESTIMATE_FLOOR))
+    return near.groupBy("a").agg(F.min("b").alias("b"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
