@@ -3,7 +3,6 @@ import random
 import re
 from collections import Counter
 
-
 from sellerlens.llm import languages, quality, toxicity, url_templates
 
 
