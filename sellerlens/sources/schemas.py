@@ -78,4 +78,34 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         "from_name string, subject string, date timestamp_ntz, body_preview string, "
         "order_id string, asin string, message_content string, message_type string, "
         "extraction_method string, is_resolved bigint, no_reply bigint, root_cause string"),
+    "gates": _parse(
+        "id bigint, asin string, market_place string, sub_source bigint, start_date date, end_date date, "
+        "listing_status string, inventory_units bigint, total_query_impression_count bigint, "
+        "impression bigint, click bigint, conversion bigint, current_session bigint, "
+        "previous_session bigint, current_bsr bigint, previous_bsr bigint, return_count bigint, "
+        "unit_sold bigint, results string, user_name string, category_name string"),
+    # The next three hold records of several kinds, told apart by ``kind``; columns a kind lacks are null.
+    "order_records": _parse(
+        "id bigint, kind string, order_id string, customer_first_name string, customer_last_name string, "
+        "customer_email string, carrier_name string, carrier_charge double, carrier_charge_currency string, "
+        "tracking_number string, shipment_status string, shipping_city string, shipping_country string, "
+        "type string, payout_status string, currency string, amount double, fee double, sub_source bigint, "
+        "source_type string, processed_at timestamp_ntz, test bigint, date timestamp_ntz, "
+        "refund_amount double, refund_currency string"),
+    "marketing_records": _parse(
+        "id bigint, kind string, listing_id bigint, points string, view_order string, merchant_id bigint, "
+        "customer_id bigint, customer_name string, is_active bigint, product_id string, title string, "
+        "availability string, brand string, product_category string, item_group_id bigint, "
+        "price decimal(10,2), currency string, source int, action_type string, old_value string, "
+        "new_value string, rule_triggered string, applied_by string, perf_primary_impressions bigint, "
+        "perf_primary_clicks bigint, perf_primary_spend decimal(10,2), perf_primary_sales decimal(10,2), "
+        "perf_primary_orders bigint, status string, action_datetime timestamp_ntz"),
+    "support_records": _parse(
+        "id bigint, kind string, message_id string, ext_message_id bigint, sender_id string, "
+        "sub_source bigint, ss_name string, subject string, folder_id bigint, reply_status bigint, "
+        "no_reply bigint, root_cause string, receive_date timestamp_ntz, response_date timestamp_ntz, "
+        "message_content string, from_msg string, from_name string, to_msg string, attachments string, "
+        "is_resolved bigint, ss_source bigint, user_id bigint, user_name string, phrase string, "
+        "send_type bigint, add_by bigint, created_at timestamp_ntz, date date, source bigint, "
+        "action string, data string, tag_name string, channel string"),
 }

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["order_lines", "amazon_returns", "ebay_returns", "listings", "stock_levels", "amazon_charges",
-          "ebay_fees", "traffic_daily", "ad_entities", "ad_daily", "search_term_daily", "buyer_messages"]
+          "ebay_fees", "traffic_daily", "ad_entities", "ad_daily", "search_term_daily", "buyer_messages",
+          "gates", "order_records", "marketing_records", "support_records"]
 
 
 def duck(root: str):
