@@ -50,6 +50,28 @@ def top_value(df: DataFrame, keys: list[str], value: str, out: str,
     return counts.groupBy(*keys).agg(F.min_by(F.col(value), rank_key).alias(out))
 
 
+def running_total_within(df: DataFrame, by: list[str], order: list[Column], weight: str, name: str) -> DataFrame:
+    """Sum of ``weight`` up to and including each row, per ``by`` group in ``order``.
+
+    Like ``row_number_within`` this works on sorted slices: each task sums up its
+    own slice, and the totals of the slices before it and of earlier groups shift the result.
+    """
+    spark = df.sparkSession
+    work_dir(spark)
+    order_all = [F.col(c) for c in by] + list(order)
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(slices, *order_all).sortWithinPartitions(*order_all) \
+               .withColumn("__mid", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("__slice", F.shiftrightunsigned("__mid", 33))
+    before = placed.groupBy("__slice").agg(F.sum(weight).alias("__w")).select(
+        "__slice", F.coalesce(F.sum("__w").over(Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"))
+    total = placed.withColumn(name, F.sum(weight).over(Window.partitionBy("__slice").orderBy("__mid"))) \
+                  .join(F.broadcast(before), "__slice").withColumn(name, F.col(name) + F.col("__before"))
+    first = total.groupBy(*by).agg(F.min(F.col(name) - F.col(weight)).alias("__first"))
+    return join_null_safe(total, first, by, "inner").withColumn(name, F.col(name) - F.col("__first")) \
+        .drop("__mid", "__slice", "__before", "__first")
+
+
 def row_number_within(df: DataFrame, by: list[str], order: list[Column], name: str) -> DataFrame:
     """1-based position per ``by`` groups in ``order``, computed without a single hot task.
 

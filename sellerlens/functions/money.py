@@ -74,6 +74,12 @@ def dec_ratio(num, den, dp: int = 2, scale: int = 1) -> Column:
     return int_ratio(cents(num), cents(den), dp=dp, scale=scale)
 
 
+def exact_ratio(num, den, dp: int = 2, scale: int = 1) -> Column:
+    """``scale * num / den`` for values with up to ten decimals, rounded once."""
+    units = lambda c: (exact(c) * F.lit(10 ** 10).cast("decimal(11,0)")).cast("decimal(38,0)")
+    return int_ratio(units(num), units(den), dp=dp, scale=scale)
+
+
 def money_per(num, den, dp: int = 2) -> Column:
     """Money ``num`` divided by a count ``den``, half up to ``dp`` places."""
     return int_ratio(cents(num), col_(den).cast("decimal(20,0)") * 100, dp=dp)

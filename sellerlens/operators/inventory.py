@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.functions import skus as S
 from sellerlens.functions.frames import pick_one
-from sellerlens.functions.money import WIDE, exact, money_sum
+from sellerlens.functions.money import exact, int_ratio, money_sum
 from sellerlens.operators.ads_common import sponsored_brand_campaigns
 from sellerlens.operators.catalog import LISTING_KEY, verify_base_skus
 from sellerlens.operators.returns import _date_bounds, as_date
@@ -91,7 +91,7 @@ def days_of_cover(lines: DataFrame, stock: DataFrame, start=dt.date(2026, 6, 1),
     per = stock.groupBy("sku").agg(F.sum("stock").cast("bigint").alias("stock"))
     out = per.join(units, "sku", "left")
     u = F.coalesce("__units", F.lit(0)).cast("bigint")
-    cover = F.when(u > 0, F.round(F.col("stock").cast(WIDE) * days / u.cast(WIDE), 1).cast("double"))
+    cover = F.when(u > 0, int_ratio("stock", u, 1, days).cast("double"))
     return out.select("sku", "stock", u.alias("units"), (u / F.lit(float(days))).alias("avg_daily"),
                       cover.alias("days_of_cover"))
 

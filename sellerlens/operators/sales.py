@@ -216,7 +216,7 @@ def sku_health(lines: DataFrame, charges: DataFrame, ad_daily: DataFrame, stock:
     fee = F.coalesce("__fee", F.lit(0.0))
     units = F.coalesce("__units", F.lit(0)).cast("bigint")
     stock_n = F.coalesce("__stock", F.lit(0)).cast("bigint")
-    cover = F.when(units > 0, F.round(stock_n.cast(WIDE) * days / units.cast(WIDE), 1).cast("double"))
+    cover = F.when(units > 0, int_ratio(stock_n, units, 1, days).cast("double"))
     return out.select("base_sku", rev.alias("revenue"), units.alias("units"),
                       fee.alias("fees"), sp.alias("ad_spend"),
                       (rev + fee - sp).alias("net_profit"), stock_n.alias("stock"),

@@ -16,9 +16,10 @@ import uuid
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerlens.functions.frames import join_null_safe
 from sellerlens.operators import returns as R
 from sellerlens.plans import versioned as V
 from sellerlens.session import work_dir
@@ -162,6 +163,27 @@ def returns_report_refresh(spark: SparkSession, root: str, as_of=AS_OF, publish_
 
 # ---------------------------------------------------------------- order line load
 
+def in_months(months: list) -> Column:
+    """Whether a line's ``order_month`` is among ``months``; lines without a date have a null month."""
+    known = F.col("order_month").isin([m for m in months if m is not None])
+    return F.coalesce(known, F.lit(None in months))
+
+
+def append_new_lines(spark: SparkSession, batch: DataFrame, path: str) -> int:
+    """Append the lines of ``batch`` that the month-partitioned table at ``path`` lacks; return their number."""
+    work_dir(spark)
+    incoming = batch.withColumn("order_month", F.trunc(F.to_date("order_date"), "month")) \
+                    .dropDuplicates(["order_item_info"])
+    if any(n.startswith("order_month=") for n in storage.list_names(spark, path)):
+        months = [r[0] for r in incoming.select("order_month").distinct().collect()]
+        loaded = read_line_table(spark, path, ["order_item_info"]).filter(in_months(months))
+        incoming = join_null_safe(incoming, loaded, ["order_month", "order_item_info"], "left_anti")
+    fresh = incoming.select(*batch.columns, "order_month").checkpoint()
+    fresh.repartitionByRange("order_month", "order_item_info").write.mode("append") \
+         .partitionBy("order_month").parquet(path)
+    return fresh.count()
+
+
 def load_order_lines(spark: SparkSession, batch: DataFrame, path: str) -> tuple[DataFrame, dict]:
     """Load a batch of raw order lines into the clean line table at ``path``.
 
@@ -175,26 +197,14 @@ def load_order_lines(spark: SparkSession, batch: DataFrame, path: str) -> tuple[
     Returns the table and a load report.
     """
     check_schema(batch, "order_lines")
-    work_dir(spark)
-    cols = batch.columns
-    incoming = batch.withColumn("order_month", F.trunc(F.to_date("order_date"), "month")) \
-                    .dropDuplicates(["order_item_info"])
-    if any(n.startswith("order_month=") for n in storage.list_names(spark, path)):
-        months = [r[0] for r in incoming.select("order_month").distinct().collect()]
-        loaded = spark.read.parquet(path).filter(F.col("order_month").isin(months)) \
-                      .select("order_item_info", F.col("order_month").cast("date").alias("order_month"))
-        incoming = incoming.join(loaded, ["order_month", "order_item_info"], "left_anti")
-    fresh = incoming.select(*cols, "order_month").checkpoint()
+    written = append_new_lines(spark, batch, path)
     read_rows = batch.count()
-    written = fresh.count()
-    fresh.repartitionByRange("order_month", "order_item_info").write.mode("append") \
-         .partitionBy("order_month").parquet(path)
     report = {"rows_read": read_rows, "rows_written": written, "dropped_repeats": read_rows - written,
               "loaded_at": dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")}
     # kept beside the table; Spark's readers skip folders whose names start with "_"
     name = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.json"
     storage.create_text(spark, f"{path.rstrip('/')}/{LOAD_REPORTS}/{name}", json.dumps(report, sort_keys=True))
-    return read_line_table(spark, path, cols), report
+    return read_line_table(spark, path, batch.columns), report
 
 
 def load_reports(spark: SparkSession, path: str) -> DataFrame:

@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlens.functions.frames import row_number_within
 from sellerlens.operators import returns as R
+from sellerlens.plans import versioned as V
+from sellerlens.session import work_dir
 from sellerlens.sources import Tables
 
 AS_OF = R.DEFAULT_AS_OF
 
 
-def conform_returns(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical returns table: every Amazon return and every current eBay return."""
+def conform_returns(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Write the canonical returns table, partitioned by month of the return, and give it back.
+
+    It holds every Amazon return and every current eBay return. Each run adds
+    a complete new version; a stopped run leaves the last one current.
+    """
     t = Tables(spark, root)
-    return R.conform_returns(t.amazon_returns, t.ebay_returns).drop("request_month")
+    rows = R.conform_returns(t.amazon_returns, t.ebay_returns)
+    path = table_path or f"{work_dir(spark)}/returns_table/{hashlib.sha1(root.encode()).hexdigest()[:12]}"
+    V.commit_frame(spark, path, rows, partition_by=["request_month"])
+    return V.read_current(spark, path).select(*[c for c in rows.columns if c != "request_month"])
 
 
 def reason_summary(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

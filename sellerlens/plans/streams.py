@@ -44,8 +44,8 @@ def returns_stream_totals(spark: SparkSession, root: str, run_path: str | None =
 
 
 def daily_sales_stream(spark: SparkSession, root: str, run_path: str | None = None,
-                       max_files_per_trigger: int | None = None, late_days: int = 20) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Completed sales per marketplace and order day over every order-line file."""
     run_path = run_path or _run_path(spark, root, "daily_sales")
-    q = S.start_daily_sales(spark, root, run_path, True, max_files_per_trigger, late_days)
+    q = S.start_daily_sales(spark, root, run_path, True, max_files_per_trigger)
     return _finish(spark, q, run_path, S.SALES_KEY, SALES_SCHEMA)

@@ -1,8 +1,8 @@
 """Structured Streaming running totals over arriving table files.
 
 Tables arrive as Parquet files in a folder; each stream reads new files as
-they land. Aggregation state lives in Spark's checkpointed state store, so a
-restart resumes from the last committed micro-batch without losing or double
+they land. Progress and running aggregates are checkpointed, so a restart
+resumes from the last committed micro-batch without losing or double
 counting rows, and results go to an updatable keyed table
 (``KeyedTableSink``) whose final rows do not depend on arrival order or batch
 boundaries.
@@ -10,12 +10,14 @@ boundaries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sellerlens.functions.money import exact, money_sum
+from sellerlens.functions.frames import join_null_safe
+from sellerlens.functions.money import money_sum
 from sellerlens.operators import returns as R
+from sellerlens.plans.refresh import append_new_lines, in_months, read_line_table
 from sellerlens.sources import declared_ddl, storage
 from sellerlens.sources.tables import table_path
 from sellerlens.streaming.sink import KeyedTableSink
@@ -23,6 +25,7 @@ from sellerlens.streaming.sink import KeyedTableSink
 RETURNS_KEY = ["platform", "ccy", "reason"]
 SALES_KEY = ["market_place", "order_day"]
 COMPLETED = "Completed"
+LINE_COLUMNS = ["order_item_info", "order_id", "market_place", "order_date", "quantity", "order_total"]
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,51 +63,45 @@ def returns_totals(amazon: DataFrame, ebay: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- daily sales
 
-def _day(c: str) -> Column:
-    return F.date_trunc("day", F.col(c))
+def daily_sales(lines: DataFrame) -> DataFrame:
+    """Lines, orders, units and revenue per marketplace and order day of completed lines, each given once."""
+    return lines.groupBy("market_place", F.to_date("order_date").alias("order_day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("order_id").alias("orders"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
+        money_sum("order_total").cast("double").alias("revenue"))
 
 
-def daily_sales(lines: DataFrame, late_days: int = 20) -> DataFrame:
-    """Completed lines, orders, units and revenue per marketplace and order day.
+class DailySalesSink:
+    """Keeps daily sales right however late a line arrives.
 
-    Lines are deduplicated on ``order_item_info`` (a reloaded line is
-    identical, so it falls on the same day) and orders are counted once per
-    marketplace and day by a second deduplication on the order id. The
-    watermark trails the newest order day by ``late_days`` plus one day, so
-    a line synced up to ``late_days`` after its order still counts in its
-    day, while state for older days is dropped and stays bounded.
+    Completed lines of a micro-batch join a line table, from which the days
+    that the batch touches are counted anew. A batch that is run again after a
+    stop finds its lines in the table and counts the same days once more.
     """
-    done = lines.filter(F.col("order_status") == COMPLETED).withColumn("day_ts", _day("order_date"))
-    if lines.isStreaming:
-        done = done.withWatermark("day_ts", f"{late_days + 1} days")
-    unique = done.dropDuplicates(["order_item_info", "day_ts"])
-    per_line = unique.select(
-        "market_place", "day_ts",
-        F.lit(1).cast("bigint").alias("n_lines"), F.lit(0).cast("bigint").alias("n_orders"),
-        F.col("quantity").alias("units"), exact("order_total").alias("revenue"))
-    per_order = unique.dropDuplicates(["market_place", "order_id", "day_ts"]).select(
-        "market_place", "day_ts",
-        F.lit(0).cast("bigint").alias("n_lines"), F.lit(1).cast("bigint").alias("n_orders"),
-        F.lit(None).cast("bigint").alias("units"), F.lit(None).cast("decimal(38,10)").alias("revenue"))
-    agg = per_line.unionByName(per_order).groupBy("market_place", "day_ts").agg(
-        F.sum("n_lines").alias("lines"),
-        F.sum("n_orders").alias("orders"),
-        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
-        F.round(F.coalesce(F.sum("revenue"), F.lit(0)), 2).cast("double").alias("revenue"),
-    )
-    return agg.select("market_place", F.to_date("day_ts").alias("order_day"), "lines", "orders", "units", "revenue")
+
+    def __init__(self, run_path: str):
+        self.lines = f"{run_path}/lines"
+        self.totals = KeyedTableSink(f"{run_path}/table", SALES_KEY)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = batch.filter(F.col("order_status") == COMPLETED).select(*LINE_COLUMNS).persist()
+        try:
+            touched = done.select("market_place", F.to_date("order_date").alias("order_day")).distinct()
+            months = [r[0] for r in touched.select(F.trunc("order_day", "month")).distinct().collect()]
+            if months:
+                append_new_lines(spark, done, self.lines)
+                stored = read_line_table(spark, self.lines).filter(in_months(months)).withColumn("order_day", F.to_date("order_date"))
+                self.totals(daily_sales(join_null_safe(stored, touched, SALES_KEY, "left_semi")), batch_id)
+        finally:
+            done.unpersist()
 
 
 # ---------------------------------------------------------------- running queries
 
-def start_totals(result: DataFrame, keys: list[str], sink_path: str, checkpoint: str,
-                 available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregation into a keyed table in update mode."""
-    writer = (result.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(KeyedTableSink(sink_path, keys)))
-    if name:
-        writer = writer.queryName(name)
+def start_batches(rows: DataFrame, sink, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Hand the changed rows of every micro-batch to ``sink``."""
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -113,15 +110,14 @@ def start_returns_totals(spark: SparkSession, root: str, run_path: str, availabl
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     amazon = read_stream(spark, root, "amazon_returns", max_files_per_trigger)
     ebay = read_stream(spark, root, "ebay_returns", max_files_per_trigger)
-    return start_totals(returns_totals(amazon, ebay), RETURNS_KEY, f"{run_path}/table", f"{run_path}/checkpoint",
-                        available_now)
+    return start_batches(returns_totals(amazon, ebay), KeyedTableSink(f"{run_path}/table", RETURNS_KEY),
+                         f"{run_path}/checkpoint", available_now)
 
 
 def start_daily_sales(spark: SparkSession, root: str, run_path: str, available_now: bool = True,
-                      max_files_per_trigger: int | None = None, late_days: int = 20) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     lines = read_stream(spark, root, "order_lines", max_files_per_trigger)
-    return start_totals(daily_sales(lines, late_days), SALES_KEY, f"{run_path}/table", f"{run_path}/checkpoint",
-                        available_now)
+    return start_batches(lines, DailySalesSink(run_path), f"{run_path}/checkpoint", available_now)
 
 
 def read_totals(spark: SparkSession, run_path: str, keys: list[str]) -> DataFrame | None:

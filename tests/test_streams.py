@@ -51,6 +51,13 @@ def test_daily_sales_survives_restart_and_reloads(spark, scratch):
     compare(out, duck(os.path.join(data_root(), "odd")), reference_sql("daily_sales_stream"))
 
 
+def test_old_lines_that_arrive_after_newer_ones_count(spark, scratch):
+    _, folder, parts = staged(scratch, "order_lines", "order_date DESC, order_item_info", 5)
+    release(parts, folder)
+    out = streams.daily_sales_stream(spark, os.path.join(scratch, "tables"), max_files_per_trigger=1)
+    compare(out, duck(os.path.join(data_root(), "odd")), reference_sql("daily_sales_stream"))
+
+
 def test_returns_totals_in_small_batches_equal_batch_totals(spark, scratch):
     _, amazon_dir, a_parts = staged(scratch, "amazon_returns", "request_date DESC, id", 4)
     _, ebay_dir, e_parts = staged(scratch, "ebay_returns", "id", 3)
