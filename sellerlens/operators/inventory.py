@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.functions import skus as S
 from sellerlens.functions.frames import pick_one
-from sellerlens.functions.money import exact, int_ratio, money_sum
+from sellerlens.functions.money import exact, int_ratio
 from sellerlens.operators.ads_common import sponsored_brand_campaigns
 from sellerlens.operators.catalog import LISTING_KEY, verify_base_skus
 from sellerlens.operators.returns import _date_bounds, as_date
