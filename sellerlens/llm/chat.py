@@ -3,7 +3,9 @@
 A turn is written as ``<|im_start|>role``, a new line, the text and
 ``<|im_end|>`` with a new line. Each rendered turn is parsed again at once. If
 that does not return the same role and text, because they contain marks of
-their own, the turn is escaped and must then read back the same.
+their own, the turn is escaped and must then read back the same. The parser
+takes every mark for one wherever it stands, so none inside a role or text
+stays as it is.
 """
 
 from __future__ import annotations
@@ -18,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 START, END, LINE = "<|im_start|>", "<|im_end|>", "<|nl|>"
-TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
+# Between the marks of a turn a role holds no other mark than that of a new line, and a text none at all.
+TURN = re.compile(r"<\|im_start\|>([^<\n]*(?:<(?!\|im_(?:start|end)\|>)[^<\n]*)*)\n"
+                  r"([^<]*(?:<(?!\|(?:im_start|im_end|nl)\|>)[^<]*)*)<\|im_end\|>\n")
 RENDERED = (T.StructType().add("formatted", T.StringType()).add("loss_start", T.LongType()).add("loss_end", T.LongType()))
 
 
