@@ -9,7 +9,6 @@ from sellerlens.functions.frames import pick_one
 from sellerlens.functions.money import dec_ratio, money_sum
 from sellerlens.operators.order_records import of_kind
 from sellerlens.operators.returns import _date_bounds
-from sellerlens.operators.sales import DEFAULT_END, DEFAULT_START
 
 VALUE = "decimal(18,4)"
 
@@ -26,14 +25,15 @@ def listing_bullets(listings: DataFrame, records: DataFrame) -> DataFrame:
     return listings.filter(F.col("wrong_sku") == 0).select("id", "ref_id", "market_place", "sub_source", "title").join(placed, "id")
 
 
-def shopping_performance(ad_daily: DataFrame, records: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
+def shopping_performance(ad_daily: DataFrame, records: DataFrame, start=None, end=None,
                          customer_id: int | None = None, by_group: bool = False) -> DataFrame:
     """Shopping metrics per product with its feed fields, for active merchant accounts.
 
     A product can be in the feed of several merchants and languages. It takes
     its fields from the first such row, so its metrics count once;
     ``customer_id`` keeps the feed of one ads account. ``by_group`` sums the
-    variants of a group, and a product without a group stays on its own.
+    variants of a group, and a product without a group stays on its own. All
+    dates count unless ``start`` or ``end`` is given.
     """
     merchants = of_kind(records, "merchants").filter(F.col("is_active") == 1)
     if customer_id is not None:

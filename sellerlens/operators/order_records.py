@@ -3,7 +3,8 @@
 Costs are summed per order before they meet its revenue, so an order with
 several lines never multiplies them. An order has one shipping record; of
 repeated ones the smallest id counts. Amounts in different currencies are not
-added up: reports either group by currency or mark the order as mixed.
+added up: reports either group by currency or mark the order as mixed. Where a
+report takes ``start`` and ``end``, it covers all dates unless they are given.
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.functions.frames import pick_one
 from sellerlens.functions.money import WIDE, exact, exact_sum, money_sum
-from sellerlens.operators.sales import (COMPLETED, DEFAULT_END, DEFAULT_START, EBAY_AD_FEES, SALE_CHARGES, charge_name,
-                                        completed_lines, orders_sold)
+from sellerlens.operators.sales import COMPLETED, EBAY_AD_FEES, SALE_CHARGES, charge_name, completed_lines, orders_sold
 
 ORDER = ["source", "order_id"]
 MONEY = "decimal(18,2)"
@@ -40,7 +40,7 @@ def orders_with_shipping(lines: DataFrame, records: DataFrame) -> DataFrame:
             .join(ship, "order_id", "left"))
 
 
-def carrier_cost(lines: DataFrame, records: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def carrier_cost(lines: DataFrame, records: DataFrame, start=None, end=None) -> DataFrame:
     """Carrier charges of the orders with completed lines in [start, end), by carrier and currency."""
     sold = completed_lines(lines, start, end).select("order_id").distinct()
     charged = shipping_records(records).filter(F.col("carrier_charge").isNotNull()).join(sold, "order_id", "left_semi")
@@ -74,7 +74,7 @@ def shopify_expense(records: DataFrame) -> DataFrame:
         (-part("refund_failure")).cast(MONEY).alias("failed_refunds"), money_sum("cost").alias("channel_expense"))
 
 
-def shopify_net_profit(lines: DataFrame, records: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def shopify_net_profit(lines: DataFrame, records: DataFrame, start=None, end=None) -> DataFrame:
     """Completed revenue minus channel expense of every Shopify order sold in [start, end).
 
     An expense in several currencies cannot be taken off: ``channel_expense``
@@ -157,7 +157,7 @@ def order_margins(orders: DataFrame, charges: DataFrame, fees: DataFrame, record
 
 
 def landed_margin(lines: DataFrame, charges: DataFrame, fees: DataFrame, records: DataFrame,
-                  start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+                  start=None, end=None) -> DataFrame:
     """Revenue, carrier cost, platform fees and net margin of every order sold in [start, end).
 
     Where ``mixed`` is true the costs are in several currencies and the sums are no money amounts.

@@ -39,6 +39,23 @@ def test_a_product_in_two_feeds_counts_once(spark):
     assert [(r.product_group, r.products) for r in marketing.shopping_performance(ads, records, by_group=True).collect()] == [("7", 1)]
 
 
+def test_reports_without_a_window_cover_all_dates(spark):
+    line = dict(source=3, order_status="Completed", order_total=10.0)
+    days = {"A": dt.datetime(2019, 1, 5), "B": DAY, "C": dt.datetime(2031, 12, 31), "D": None}
+    lines = table(spark, "order_lines", *[line | dict(order_id=o, order_item_info=i, order_date=d) for i, (o, d) in enumerate(days.items())])
+    ship = dict(kind="shipments", carrier_name="Evri", carrier_charge_currency="GBP", carrier_charge=2.0)
+    records = table(spark, "order_records", *[ship | dict(order_id=o, id=i) for i, o in enumerate(days)])
+    no_charges, no_fees = table(spark, "amazon_charges"), table(spark, "ebay_fees")
+    assert order_records.carrier_cost(lines, records).first().orders == 4
+    assert order_records.carrier_cost(lines, records, dt.date(2026, 5, 1), dt.date(2026, 6, 1)).first().orders == 1
+    assert {r.order_id for r in order_records.landed_margin(lines, no_charges, no_fees, records).collect()} == set(days)
+    assert {r.order_id for r in order_records.shopify_net_profit(lines, records).collect()} == set(days)
+    ad = dict(source=3, record_type="product", record_id="p", impressions=10, clicks=2, spend=Decimal(1), sales=Decimal(4), orders=Decimal(1))
+    ads = table(spark, "ad_daily", ad | {"date": dt.date(2019, 1, 5)}, ad | {"date": DAY.date()})
+    feed = table(spark, "marketing_records", dict(kind="feed_products", product_id="p", id=1, merchant_id=1), dict(id=2, kind="merchants", merchant_id=1, is_active=1))
+    assert marketing.shopping_performance(ads, feed).first().impressions == 20
+
+
 def test_only_json_strings_are_decoded(spark):
     texts = {r'"café \"now\""': 'café "now"', '"open end': '"open end', 'It says "new"': 'It says "new"', "12": "12", '"a", "b"': '"a", "b"', "": "", None: None}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", inbox.decoded("t").alias("plain")).collect()
