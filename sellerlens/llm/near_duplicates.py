@@ -2,9 +2,10 @@
 
 A text is the set of its distinct five-word shingles. Texts with equal sets
 collapse to one class first, so a text copied a million times costs one row.
-Each class gets 256 minima; 32 bands of 8 minima propose candidates, the
+Each class gets 256 minima; bands of several minima propose candidates, the
 retained low bits of the minima estimate their similarity, and the full
-shingle sets of the survivors decide.
+shingle sets of the survivors decide. The length of the bands and the lowest
+estimate that survives follow from the similarity asked for.
 
 Classes that share a band are never paired with each other wholesale. Each is
 compared with the leading class of the band, and the bands that still hold
@@ -26,10 +27,9 @@ from sellerlens.functions.graph import connected_components
 from sellerlens.session import work_dir
 
 WIDTH = 5
-MINIMA, BAND_ROWS, KEPT_BITS = 256, 8, 2
-#: Candidates estimated below this similarity are not compared in full. It lies
-#: five standard errors of the estimate below the similarity of 0.85.
-ESTIMATE_FLOOR = 0.72
+MINIMA, KEPT_BITS = 256, 2
+#: Chance that two texts just similar enough share no band.
+MISSED = 1e-4
 
 _RANDOM = np.random.default_rng(20240229)
 _MASKS = _RANDOM.integers(0, 2**32, MINIMA, dtype=np.uint32)
@@ -66,24 +66,38 @@ def minima(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
+def band_rows(percent: int) -> int:
+    """Most minima a band can have if pairs of this similarity are to share one: 8 at 85%, 6 at 80%."""
+    return next((r for r in range(MINIMA, 1, -1) if (1 - (percent / 100) ** r) ** (MINIMA // r) <= MISSED), 1)
+
+
+def estimate_floor(percent: int) -> float:
+    """Similarity five standard errors of the estimate below ``percent``; candidates estimated lower are not compared in full."""
+    chance = 0.5 ** KEPT_BITS
+    match = chance + (1 - chance) * percent / 100
+    return percent / 100 - 5 * (match * (1 - match) / MINIMA) ** 0.5 / (1 - chance)
+
+
 FEATURES = (T.StructType().add("n_shingles", T.LongType()).add("set_key", T.BinaryType())
             .add("bits", T.ArrayType(T.LongType())).add("bands", T.ArrayType(T.LongType())))
 
 
-@F.pandas_udf(FEATURES)
-def _features(texts: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in texts:
-        s = shingles(text)
-        if not len(s):
-            rows.append((0, None, None, None))
-            continue
-        m = minima(s)
-        planes = [np.packbits((m >> np.uint32(b) & np.uint32(1)).astype(np.uint8)).view(np.int64) for b in range(KEPT_BITS)]
-        bands = [xxhash.xxh3_64_intdigest(band.tobytes(), seed=i) - 2**63
-                 for i, band in enumerate(m.reshape(-1, BAND_ROWS))]
-        rows.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), np.concatenate(planes), bands))
-    return pd.DataFrame(rows, columns=FEATURES.names)
+def _features(width: int):
+    @F.pandas_udf(FEATURES)
+    def features(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            s = shingles(text)
+            if not len(s):
+                rows.append((0, None, None, None))
+                continue
+            m = minima(s)
+            planes = [np.packbits((m >> np.uint32(b) & np.uint32(1)).astype(np.uint8)).view(np.int64) for b in range(KEPT_BITS)]
+            bands = [xxhash.xxh3_64_intdigest(band.tobytes(), seed=i) - 2**63
+                     for i, band in enumerate(m[:MINIMA // width * width].reshape(-1, width))]
+            rows.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), np.concatenate(planes), bands))
+        return pd.DataFrame(rows, columns=FEATURES.names)
+    return features
 
 
 def estimated_similarity(a: str, b: str):
@@ -121,8 +135,8 @@ def _linked(percent: int):
     return linked
 
 
-def _candidates(members: DataFrame, groups: DataFrame, bits: DataFrame, across: bool) -> DataFrame:
-    """Pairs ``(a, b)`` of classes that share a band but no group, estimated to be similar.
+def _candidates(members: DataFrame, groups: DataFrame, bits: DataFrame, floor: float, across: bool) -> DataFrame:
+    """Pairs ``(a, b)`` of classes that share a band but no group, with an estimated similarity of ``floor`` or more.
 
     By default a class meets the leading class of its band only, and of those
     the one with the smallest id. ``across`` compares every class with all
@@ -136,13 +150,13 @@ def _candidates(members: DataFrame, groups: DataFrame, bits: DataFrame, across:
         # The estimate is part of the join, so only pairs that pass it leave the band.
         one = open_.join(bits, "id").select("band", F.col("id").alias("a"), "group", F.col("bits").alias("bits_a"))
         two = one.toDF("band", "b", "other", "bits_b")
-        return (one.join(two, "band").filter((F.col("group") < F.col("other")) & (estimated_similarity("bits_a", "bits_b") >= ESTIMATE_FLOOR))
+        return (one.join(two, "band").filter((F.col("group") < F.col("other")) & (estimated_similarity("bits_a", "bits_b") >= floor))
                 .select("a", "b").distinct())
     pairs = open_.filter(F.col("group") != F.col("lead.group")).select(F.col("id").alias("a"), F.col("lead.id").alias("b"))
     near = (pairs.distinct()
             .join(bits.select(F.col("id").alias("a"), F.col("bits").alias("bits_a")), "a")
             .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("bits_b")), "b")
-            .filter(estimated_similarity("bits_a", "bits_b") >= ESTIMATE_FLOOR))
+            .filter(estimated_similarity("bits_a", "bits_b") >= floor))
     return near.groupBy("a").agg(F.min("b").alias("b"))
 
 
@@ -159,7 +173,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     work_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    features = rows.withColumn("f", _features("text")).select("id", "f.*").checkpoint()
+    features = rows.withColumn("f", _features(band_rows(percent))("text")).select("id", "f.*").checkpoint()
     named = features.filter(F.col("set_key").isNotNull() & F.col("id").isNotNull())
     classes = named.groupBy("set_key").agg(F.min("id").alias("id"))
     leaders = named.join(classes, ["set_key", "id"], "left_semi").select("id", "bits", "bands")
@@ -176,7 +190,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = ids.withColumn("group", F.col("id"))
     linked, links, across = _linked(percent), None, False
     while True:
-        pairs = _candidates(members, groups, bits, across)
+        pairs = _candidates(members, groups, bits, estimate_floor(percent), across)
         found = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                  .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
                  .filter(linked("text_a", "text_b")).select("a", "b").checkpoint())

@@ -2,6 +2,7 @@
 import random
 import re
 
+import corpus_pipeline
 from sellerlens.llm import decontamination, near_duplicates
 
 SCHEMA = "doc_id long, text string, source string, f string"
@@ -48,6 +49,17 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert kept.columns == df.columns and {r.doc_id for r in kept.collect()} == {i for i, g in got.items() if g[2]}
 
 
+def test_the_pipeline_drops_copies_at_four_fifths(spark):
+    rows = []
+    for i in range(0, 600, 2):
+        words = [f"{i}w{k}" for k in range(94)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:84] + [f"{i}v{k}" for k in range(10)]))]
+    a, b = shingle_set(rows[0][1]), shingle_set(rows[1][1])
+    assert 0.8 <= len(a & b) / len(a | b) < 0.81
+    df = spark.createDataFrame([(i, t, None, "x") for i, t in rows], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.drop_copies(spark, df, "").collect()} == set(range(0, 600, 2))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
