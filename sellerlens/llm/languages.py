@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Documents per language used for fitting; drawn by their hash, so the number varies a little.
+#: Different texts per language used for fitting; drawn by their hash, so the number varies a little.
 TRAINING_DOCUMENTS = 400
 PLACES = 1 << 20
 LENGTH = 4
@@ -80,12 +80,15 @@ class LanguageFilters:
 
 
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageFilters:
-    """Learn one filter per value of ``lang_col`` from about ``TRAINING_DOCUMENTS`` texts of each, or all if there are fewer."""
+    """Learn one filter per value of ``lang_col`` from about ``TRAINING_DOCUMENTS`` different texts of each, or all if there are fewer.
+
+    Copies of a text count once, however many there are.
+    """
     known = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    # One row per language, from the language column alone.
-    shares = known.groupBy("lang").agg((F.lit(float(TRAINING_DOCUMENTS)) / F.count(F.lit(1))).alias("share"))
+    # One row per language.
+    shares = known.groupBy("lang").agg((F.lit(float(TRAINING_DOCUMENTS)) / F.approx_count_distinct(F.xxhash64("text"))).alias("share"))
     drawn = F.shiftrightunsigned(F.xxhash64("text"), 11) * F.lit(2.0 ** -53)
-    rows = known.join(F.broadcast(shares), "lang").filter(drawn < F.col("share")).select("lang", "text")
+    rows = known.join(F.broadcast(shares), "lang").filter(drawn < F.col("share")).select("lang", "text").distinct()
     texts: dict[str, list[str]] = {}
     for r in rows.toLocalIterator():
         texts.setdefault(r.lang, []).append(r.text)

@@ -39,6 +39,15 @@ def test_languages_on_held_out_texts(spark):
     assert {tuple(x.l) for x in odd.select(languages.language(filters, spark).alias("l")).collect()} == {("und", 0.0)}
 
 
+def test_copies_of_a_text_count_once_in_the_language_sample(spark, monkeypatch):
+    r, seen, grams = random.Random(6), [], languages._grams
+    texts = [made(r, ["lo", "ki", "ma"], 20) for _ in range(50)]
+    docs = spark.createDataFrame([("aa", t) for t in texts + texts[:1] * 2000], "lang string, text string")
+    monkeypatch.setattr(languages, "_grams", lambda text: seen.append(text) or grams(text))
+    languages.fit_languages(docs)
+    assert sorted(seen) == sorted(texts)
+
+
 def test_measures_equal_brute_force():
     model = quality.QualityModel(quality.np.zeros(quality.FEATURES), 0.0, 0.0)
     r = random.Random(3)
