@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.llm import (chat, decontamination, languages, mixing, near_duplicates, quality, sharding, token_files,
-                            toxicity, url_templates)
+from sellerlens.llm import (chat, common_lines, decontamination, languages, mixing, near_duplicates, quality, resampling, sharding,
+                            token_files, toxicity, url_templates)
 from sellerlens.session import work_dir
 from sellerlens.sources.tables import read_table
 
@@ -90,3 +90,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     model = quality.fit_quality(docs, read_table(spark, root, "labels"))
     return quality.judge_quality(docs.select("doc_id", "text"), model).drop("text")
+
+
+def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines of each document stand in ten documents or more, and a digest of the text without them."""
+    cleaned = common_lines.drop_common_lines(read_table(spark, root, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn likelier the more their words resemble those of the benchmark."""
+    return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
