@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerlens.operators import ad_history
 from sellerlens.operators import ads as AD
 from sellerlens.session import work_dir
 from sellerlens.sources import Tables
@@ -105,3 +106,15 @@ def performance_after_change(spark: SparkSession, root: str, days: int = 7) -> D
     """Campaign metrics from each campaign change date to ``days`` later, both inclusive."""
     t = Tables(spark, root)
     return AD.performance_after_change(AD.detect_changes(t.ad_entities), t.ad_daily, days)
+
+
+def spend_at_bid(spark: SparkSession, root: str) -> DataFrame:
+    """Spend, clicks and sales of each ad group at every bid it ran at."""
+    t = Tables(spark, root)
+    return ad_history.spend_at_bid(t.ad_daily, t.ad_entities, t.marketing_records)
+
+
+def ad_status_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which each ad group was active or paused, with the spend inside each."""
+    t = Tables(spark, root)
+    return ad_history.ad_status_periods(t.ad_daily, t.ad_entities, t.marketing_records)

@@ -13,14 +13,20 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellerlens.session import work_dir
+from sellerlens.streaming import replies as P
+from sellerlens.streaming.sink import KeyedTableSink
 from sellerlens.streaming import totals as S
 
 RETURNS_SCHEMA = "platform string, ccy string, reason string, returns bigint, refund decimal(18,2), " \
                  "units double, last_return date"
 SALES_SCHEMA = "market_place string, order_day date, lines bigint, orders bigint, units bigint, revenue double"
 
+ALERT_SCHEMA = "id bigint, sub_source bigint, item_id string, buyer string, received_at timestamp_ntz, due_at timestamp_ntz, " \
+               "replied_at timestamp_ntz"
+
 
 def _run_path(spark: SparkSession, root: str, name: str) -> str:
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
@@ -49,3 +55,16 @@ def daily_sales_stream(spark: SparkSession, root: str, run_path: str | None = No
     run_path = run_path or _run_path(spark, root, "daily_sales")
     q = S.start_daily_sales(spark, root, run_path, True, max_files_per_trigger)
     return _finish(spark, q, run_path, S.SALES_KEY, SALES_SCHEMA)
+
+
+def overdue_replies(spark: SparkSession, root: str, run_path: str | None = None, max_files_per_trigger: int | None = None,
+                    limit_hours: int = 24, as_of: str = "2026-07-01 00:00:00") -> DataFrame:
+    """eBay buyer questions without a reply within ``limit_hours`` that had fallen due by ``as_of``."""
+    run_path = run_path or _run_path(spark, root, "overdue_replies")
+    records = S.read_stream(P.stateful_session(spark), root, "support_records", max_files_per_trigger)
+    sink = KeyedTableSink(f"{run_path}/table", ["id"])
+    S.start_batches(P.overdue_questions(records, limit_hours), sink, f"{run_path}/checkpoint").awaitTermination()
+    alerts = sink.read(spark)
+    if alerts is None:
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return alerts.filter(F.col("overdue") & (F.col("due_at") <= F.lit(as_of).cast("timestamp_ntz"))).drop("overdue")

@@ -103,7 +103,7 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
     "support_records": _parse(
         "id bigint, kind string, message_id string, ext_message_id bigint, sender_id string, "
         "sub_source bigint, ss_name string, subject string, folder_id bigint, reply_status bigint, "
-        "no_reply bigint, root_cause string, receive_date timestamp_ntz, response_date timestamp_ntz, "
+        "no_reply bigint, item_id string, receiver_id string, root_cause string, receive_date timestamp_ntz, response_date timestamp_ntz, "
         "message_content string, from_msg string, from_name string, to_msg string, attachments string, "
         "is_resolved bigint, ss_source bigint, user_id bigint, user_name string, phrase string, "
         "send_type bigint, add_by bigint, created_at timestamp_ntz, date date, source bigint, "
