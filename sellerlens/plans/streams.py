@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.session import work_dir
 from sellerlens.streaming import replies as P
+from sellerlens.streaming import sessions as C
 from sellerlens.streaming.sink import KeyedTableSink
 from sellerlens.streaming import totals as S
 
@@ -24,6 +25,7 @@ RETURNS_SCHEMA = "platform string, ccy string, reason string, returns bigint, re
                  "units double, last_return date"
 SALES_SCHEMA = "market_place string, order_day date, lines bigint, orders bigint, units bigint, revenue double"
 
+SESSION_SCHEMA = "source int, customer string, first_at timestamp_ntz, last_at timestamp_ntz, messages bigint"
 ALERT_SCHEMA = "id bigint, sub_source bigint, item_id string, buyer string, received_at timestamp_ntz, due_at timestamp_ntz, " \
                "replied_at timestamp_ntz"
 
@@ -68,3 +70,14 @@ def overdue_replies(spark: SparkSession, root: str, run_path: str | None = None,
     if alerts is None:
         return spark.createDataFrame([], ALERT_SCHEMA)
     return alerts.filter(F.col("overdue") & (F.col("due_at") <= F.lit(as_of).cast("timestamp_ntz"))).drop("overdue")
+
+
+def support_sessions(spark: SparkSession, root: str, run_path: str | None = None, max_files_per_trigger: int | None = None,
+                     gap_hours: int = 72, excluded: tuple[str, ...] = C.NO_CUSTOMERS) -> DataFrame:
+    """Contact sessions per customer and channel, so that one complaint in five mails counts once."""
+    run_path = run_path or _run_path(spark, root, "support_sessions")
+    buyer, records = (S.read_stream(spark, root, t, max_files_per_trigger) for t in ("buyer_messages", "support_records"))
+    sink = C.SessionSink(run_path, gap_hours, excluded)
+    S.start_batches(C.contact_messages(buyer, records), sink, f"{run_path}/checkpoint").awaitTermination()
+    found = sink.read(spark)
+    return spark.createDataFrame([], SESSION_SCHEMA) if found is None else found.select(*[c.split()[0] for c in SESSION_SCHEMA.split(", ")])
