@@ -258,10 +258,10 @@ def performance_after_change(changes: DataFrame, ad_daily: DataFrame, days: int
 
     Facts are first summed per campaign and day; the change joins them on
     the campaign with a date band, so each change sees at most ``days + 1``
-    daily rows.
+    daily rows. A campaign that changes alike in several marketplaces is one change.
     """
     camp = changes.filter(F.col("record_type") == "campaign").select(
-        "source", F.col("parent_id").alias("campaign_id"), "field", "changed_at", "old_value", "new_value")
+        "source", F.col("parent_id").alias("campaign_id"), "field", "changed_at", "old_value", "new_value").distinct()
     daily = campaign_grain(ad_daily).groupBy("source", "campaign_id", "date").agg(
         F.sum("impressions").alias("i"), F.sum("clicks").alias("c"), F.sum("spend").alias("s"),
         F.sum("sales").alias("v"))

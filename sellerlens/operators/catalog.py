@@ -176,7 +176,8 @@ def sku_identity_groups(listings: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- display titles
 
-GARBLED = "(Ã.|â€|�)"
+#: What text in UTF-8 looks like when read one byte at a time; Ã before other letters is a capital like any other.
+GARBLED = r"(Ã[\x{80}-\x{BF}]|â€|�)"
 
 
 def clean_title() -> Column:

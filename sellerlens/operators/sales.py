@@ -187,17 +187,19 @@ def sku_health(lines: DataFrame, charges: DataFrame, ad_daily: DataFrame, stock:
                start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Per Amazon base SKU: revenue, allocated fees, ad spend, net profit and days of stock.
 
-    Each order's channel fees are split over its completed lines by revenue
+    Each order's channel fees are split over all its completed lines by revenue
     share, so fees are neither lost nor counted twice across the SKUs of a
-    basket. Every measure is aggregated per base SKU on its own before the
+    basket or the edge of the window; lines of an order without revenue bear
+    equal shares. Every measure is aggregated per base SKU on its own before the
     final outer join, so no join multiplies another side's measure.
     """
     days = (as_date(end) - as_date(start)).days
-    sold = completed_lines(lines, start, end, sources=[1]) \
-        .withColumn("base_sku", S.strip_sku_suffixes("sku"))
+    whole_orders = orders_sold(lines, start, end, 1)
     # order totals by aggregation (partial sums before the shuffle) rather than a window over raw lines
-    order_rev = sold.groupBy("order_id").agg(F.sum("order_total").alias("__order_rev"))
-    sold = sold.join(order_rev, "order_id").withColumn("__share", F.try_divide(F.col("order_total"), F.col("__order_rev")))
+    order_rev = whole_orders.groupBy("order_id").agg(F.sum("order_total").alias("__order_rev"), F.count(F.lit(1)).alias("__lines"))
+    share = F.when(F.col("__order_rev") != 0, F.coalesce("order_total", F.lit(0.0)) / F.col("__order_rev")).otherwise(1 / F.col("__lines"))
+    sold = whole_orders.filter(line_dates(whole_orders, start, end)).withColumn("base_sku", S.strip_sku_suffixes("sku"))
+    sold = sold.join(order_rev, "order_id").withColumn("__share", share)
     fees = amazon_order_fees(charges, sold).select("order_id", "__fees")
     alloc = sold.filter(F.col("base_sku").isNotNull()).join(fees, "order_id", "left")
     by_base = alloc.groupBy("base_sku").agg(

@@ -1,7 +1,10 @@
 -- Per Amazon base SKU: revenue, allocated fees, ad spend, net profit and days of stock.
-WITH l0 AS (SELECT DISTINCT * FROM order_lines WHERE order_status = 'Completed' AND order_date >= TIMESTAMP '2026-04-01 00:00:00' AND order_date < TIMESTAMP '2026-07-01 00:00:00' AND source = 1), l AS (
-  SELECT *, nullif(regexp_replace(regexp_replace(regexp_replace(CASE WHEN trim(sku) = '' OR starts_with(trim(sku), 'amzn.gr.') THEN NULL ELSE trim(sku) END, '[_ ]*(_ *(AM[A-Z0-9]{0,4}|FB[A-Z]|ADE|AFR|[A-Z]{1,2}) *|- *(AM[A-Z0-9]{0,4}|FB[A-Z]|ADE|AFR|[A-Z]{1,2}) *| (AM[A-Z0-9]{0,4}|FB[A-Z]|ADE|AFR|[A-Z]{1,2}))$', ''), '[_ ]*(_ *(AM[A-Z0-9]{0,4}|FB[A-Z]|ADE|AFR|[A-Z]{1,2}) *|- *(AM[A-Z0-9]{0,4}|FB[A-Z]|ADE|AFR|[A-Z]{1,2}) *| (AM[A-Z0-9]{0,4}|FB[A-Z]|ADE|AFR|[A-Z]{1,2}))$', ''), '[_ ]+$', ''), '') AS base_sku,
-         order_total / nullif(sum(order_total) OVER (PARTITION BY order_id), 0) AS share
+WITH whole AS (SELECT DISTINCT * FROM order_lines WHERE order_status = 'Completed' AND source = 1), l0 AS (
+  SELECT *, CASE WHEN sum(order_total) OVER (PARTITION BY order_id) <> 0 THEN coalesce(order_total, 0) / sum(order_total) OVER (PARTITION BY order_id)
+                 ELSE 1.0 / count(*) OVER (PARTITION BY order_id) END AS share
+  FROM whole QUALIFY order_date >= TIMESTAMP '2026-04-01 00:00:00' AND order_date < TIMESTAMP '2026-07-01 00:00:00'
+), l AS (
+  SELECT *, nullif(regexp_replace(regexp_replace(regexp_replace(CASE WHEN trim(sku) = '' OR starts_with(trim(sku), 'amzn.gr.') THEN NULL ELSE trim(sku) END, '[_ ]*(_ *(AM[A-Z0-9]{0,4}|FB[A-Z]|ADE|AFR|[A-Z]{1,2}) *|- *(AM[A-Z0-9]{0,4}|FB[A-Z]|ADE|AFR|[A-Z]{1,2}) *| (AM[A-Z0-9]{0,4}|FB[A-Z]|ADE|AFR|[A-Z]{1,2}))$', ''), '[_ ]*(_ *(AM[A-Z0-9]{0,4}|FB[A-Z]|ADE|AFR|[A-Z]{1,2}) *|- *(AM[A-Z0-9]{0,4}|FB[A-Z]|ADE|AFR|[A-Z]{1,2}) *| (AM[A-Z0-9]{0,4}|FB[A-Z]|ADE|AFR|[A-Z]{1,2}))$', ''), '[_ ]+$', ''), '') AS base_sku
   FROM l0
 ), f AS (
   SELECT order_id, sum(CASE WHEN event = 'ShipmentEventList' AND regexp_replace(charge_type, '_[0-9]+$', '') NOT IN ('Principal', 'ShippingCharge', 'Tax', 'ShippingTax')

@@ -96,7 +96,8 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         "id bigint, kind string, listing_id bigint, points string, view_order string, merchant_id bigint, "
         "customer_id bigint, customer_name string, is_active bigint, product_id string, title string, "
         "availability string, brand string, product_category string, item_group_id bigint, "
-        "price decimal(10,2), currency string, source int, action_type string, old_value string, "
+        "price decimal(10,2), currency string, source int, sub_source_id int, marketplace_id int, parent_id string, child_id string, record_id string, record_type string, "
+        "action_type string, old_value string, "
         "new_value string, rule_triggered string, applied_by string, perf_primary_impressions bigint, "
         "perf_primary_clicks bigint, perf_primary_spend decimal(10,2), perf_primary_sales decimal(10,2), "
         "perf_primary_orders bigint, status string, action_datetime timestamp_ntz"),

@@ -49,7 +49,9 @@ def sessions(messages: DataFrame, mailboxes: DataFrame, gap_hours: int, excluded
     once = named.unionByName(messages.filter("message_id IS NULL"))
     real = once.filter(F.col("at").isNotNull() & (F.col("customer") != "") & ~F.col("customer").isin(*excluded))
     own = mailboxes.filter("mailbox IS NOT NULL").select(F.lit(3).alias("source"), F.col("mailbox").alias("customer")).distinct()
-    return (real.join(own, CUSTOMER, "left_anti").groupBy(*CUSTOMER, F.session_window("at", f"{gap_hours} hours"))
+    # A session window still takes in what comes exactly at its end.
+    gap = f"{gap_hours * 3_600_000_000 - 1} microseconds"
+    return (real.join(own, CUSTOMER, "left_anti").groupBy(*CUSTOMER, F.session_window("at", gap))
             .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count(F.lit(1)).alias("messages")).drop("session_window"))
 
 

@@ -74,6 +74,7 @@ def test_titles_follow_source_priority(spark):
         (9, "E5", "HX6", None, 2, "EBAY_GB", 21, 1, "Wrong Sku Listing"),           # wrong SKU: left out
         (10, "E6", "OLD", "HX1", 2, "EBAY_GB", 21, 0, None),                        # mapped SKU, no title
         (11, "E7", "HX7", None, 2, "EBAY_GB", 21, 0, "GARDEN RAKE"),                # capitals are a good title
+        (13, "E9", "HX9", None, 2, "EBAY_GB", 21, 0, "CAFETEIRA SÃO PAULO"),        # a correct capital with a tilde
         (12, "E8", "HX8", None, 2, "EBAY_GB", 21, 0, "庭用ホース"),                  # so is a script without case
     ]
     df = spark.createDataFrame(rows, LISTING_COLS)
@@ -85,6 +86,7 @@ def test_titles_follow_source_priority(spark):
     assert got[("E4", "HX5")] == ("Ã¼ber Pot", "own_garbled")
     assert got[("E6", "HX1")] == ("Garden Hose 20m", "sibling")
     assert got[("E7", "HX7")] == ("GARDEN RAKE", "own") and got[("E8", "HX8")] == ("庭用ホース", "own")
+    assert got[("E9", "HX9")] == ("CAFETEIRA SÃO PAULO", "own")
     assert not any(ref == "E5" for ref, _ in got)
 
 
