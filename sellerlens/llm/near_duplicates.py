@@ -7,9 +7,12 @@ retained low bits of the minima estimate their similarity, and the full
 shingle sets of the survivors decide. The length of the bands and the lowest
 estimate that survives follow from the similarity asked for.
 
-Classes that share a band are never paired with each other wholesale. Each is
-compared with the leading class of the band, and the bands that still hold
-several groups afterwards are compared across those groups only.
+Classes that share a band are not paired with each other wholesale. In every
+round a class is compared with one leader, that of most of its bands, and the
+groups that this finds are merged. That settles nearly all of a large family
+in a round or two. Classes whose bands still hold several groups then get
+longer signatures of single bits, precise enough that hardly any pair but the
+linked ones passes the estimate across groups.
 """
 
 from __future__ import annotations
@@ -28,12 +31,22 @@ from sellerlens.session import work_dir
 
 WIDTH = 5
 MINIMA, KEPT_BITS = 256, 2
+#: Minima of the longer signatures, of which one bit each is kept.
+FINE_MINIMA = 2048
+#: Leaders go on linking classes while they link more than one in so many.
+FEW = 50
 #: Chance that two texts just similar enough share no band.
 MISSED = 1e-4
 
-_RANDOM = np.random.default_rng(20240229)
-_MASKS = _RANDOM.integers(0, 2**32, MINIMA, dtype=np.uint32)
-_FACTORS = _RANDOM.integers(0, 2**31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+def _permutations(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Masks and odd factors of ``n`` random permutations of 32-bit numbers."""
+    random = np.random.default_rng(seed)
+    return random.integers(0, 2**32, n, dtype=np.uint32), random.integers(0, 2**31, n, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+_SHORT, _FINE = _permutations(MINIMA, 20240229), _permutations(FINE_MINIMA, 7)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -57,12 +70,14 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(out)
 
 
-def minima(hashes: np.ndarray) -> np.ndarray:
-    """The smallest value of each of the 256 random permutations of the hashes."""
+def minima(hashes: np.ndarray, permutations: tuple[np.ndarray, np.ndarray] = _SHORT) -> np.ndarray:
+    """The smallest value of each random permutation of the hashes."""
+    masks, factors = permutations
     low = (hashes >> np.uint64(32)).astype(np.uint32)
-    out = np.full(MINIMA, 2**32 - 1, np.uint32)
-    for i in range(0, len(low), 512):
-        np.minimum(out, ((low[i:i + 512, None] ^ _MASKS) * _FACTORS).min(axis=0), out=out)
+    out = np.full(len(masks), 2**32 - 1, np.uint32)
+    step = 131_072 // len(masks)
+    for i in range(0, len(low), step):
+        np.minimum(out, ((low[i:i + step, None] ^ masks) * factors).min(axis=0), out=out)
     return out
 
 
@@ -71,11 +86,11 @@ def band_rows(percent: int) -> int:
     return next((r for r in range(MINIMA, 1, -1) if (1 - (percent / 100) ** r) ** (MINIMA // r) <= MISSED), 1)
 
 
-def estimate_floor(percent: int) -> float:
-    """Similarity five standard errors of the estimate below ``percent``; candidates estimated lower are not compared in full."""
-    chance = 0.5 ** KEPT_BITS
+def estimate_floor(percent: int, n: int = MINIMA, bits: int = KEPT_BITS, errors: float = 5) -> float:
+    """Similarity some standard errors of the estimate below ``percent``; candidates estimated lower are not compared in full."""
+    chance = 0.5 ** bits
     match = chance + (1 - chance) * percent / 100
-    return percent / 100 - 5 * (match * (1 - match) / MINIMA) ** 0.5 / (1 - chance)
+    return percent / 100 - errors * (match * (1 - match) / n) ** 0.5 / (1 - chance)
 
 
 FEATURES = (T.StructType().add("n_shingles", T.LongType()).add("set_key", T.BinaryType())
@@ -118,6 +133,17 @@ def estimated_similarity(a: str, b: str):
     return ((1 - differ / MINIMA) - chance) / (1 - chance)
 
 
+FINE = [f"b{i}" for i in range(FINE_MINIMA // 64)]
+
+
+@F.pandas_udf(T.StructType([T.StructField(c, T.LongType()) for c in FINE]))
+def _fine_bits(texts: pd.Series) -> pd.DataFrame:
+    """One bit of each minimum of the longer signature, in columns of 64 bits."""
+    # A middle bit: the low ones hardly depend on the permutation.
+    rows = [np.packbits((minima(shingles(text), _FINE) >> np.uint32(9) & np.uint32(1)).astype(np.uint8)).view(np.int64) for text in texts]
+    return pd.DataFrame(np.array(rows).reshape(-1, len(FINE)), columns=FINE)
+
+
 @lru_cache(maxsize=256)
 def _recent_shingles(text: str) -> np.ndarray:
     return shingles(text)
@@ -135,29 +161,35 @@ def _linked(percent: int):
     return linked
 
 
-def _candidates(members: DataFrame, groups: DataFrame, bits: DataFrame, floor: float, across: bool) -> DataFrame:
-    """Pairs ``(a, b)`` of classes that share a band but no group, with an estimated similarity of ``floor`` or more.
-
-    By default a class meets the leading class of its band only, and of those
-    the one with the smallest id. ``across`` compares every class with all
-    others of the band that are in another group.
-    """
+def _open_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id, group, band, lead`` of the classes in bands that hold several groups; ``lead`` is the band's smallest group and id."""
     placed = members.join(groups, "id")
     lead = placed.groupBy("band").agg(F.min(F.struct("group", "id")).alias("lead"), F.max("group").alias("last")) \
-                 .filter(F.col("lead.group") < F.col("last"))
-    open_ = placed.join(lead, "band")
-    if across:
-        # The estimate is part of the join, so only pairs that pass it leave the band.
-        one = open_.join(bits, "id").select("band", F.col("id").alias("a"), "group", F.col("bits").alias("bits_a"))
-        two = one.toDF("band", "b", "other", "bits_b")
-        return (one.join(two, "band").filter((F.col("group") < F.col("other")) & (estimated_similarity("bits_a", "bits_b") >= floor))
-                .select("a", "b").distinct())
-    pairs = open_.filter(F.col("group") != F.col("lead.group")).select(F.col("id").alias("a"), F.col("lead.id").alias("b"))
-    near = (pairs.distinct()
-            .join(bits.select(F.col("id").alias("a"), F.col("bits").alias("bits_a")), "a")
+                 .filter(F.col("lead.group") < F.col("last")).drop("last")
+    return placed.join(lead, "band")
+
+
+def _leaders(open_: DataFrame, bits: DataFrame, floor: float, turn: int) -> DataFrame:
+    """One pair ``(a, b)`` per class: with the leader that most of its bands have, ties going to another one each turn."""
+    met = (open_.filter(F.col("group") != F.col("lead.group")).groupBy(F.col("id").alias("a"), F.col("lead.id").alias("b"))
+           .agg(F.count(F.lit(1)).alias("bands")))
+    best = met.groupBy("a").agg(F.max_by("b", F.struct("bands", F.xxhash64("b", F.lit(turn)))).alias("b"))
+    return (best.join(bits.select(F.col("id").alias("a"), F.col("bits").alias("bits_a")), "a")
             .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("bits_b")), "b")
-            .filter(estimated_similarity("bits_a", "bits_b") >= floor))
-    return near.groupBy("a").agg(F.min("b").alias("b"))
+            .filter(estimated_similarity("bits_a", "bits_b") >= floor).select("a", "b"))
+
+
+def _across(open_: DataFrame, texts: DataFrame, floor: float) -> DataFrame:
+    """Pairs ``(a, b)`` of classes that share a band but no group, with an estimated similarity of ``floor`` or more."""
+    waiting = open_.select("id").distinct()
+    fine = texts.join(waiting, "id", "left_semi").select("id", _fine_bits("text").alias("f")).select("id", "f.*").checkpoint()
+    one = open_.select("id", "group", "band").join(fine, "id")
+    two = one.toDF("other_id", "other", "band", *[f"o{c}" for c in FINE])
+    differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"o{c}"))) for c in FINE), F.lit(0))
+    # Two bits of different shingles still agree half of the time. The estimate is part of
+    # the join, so only pairs that pass it leave the band.
+    return (one.join(two, "band").filter((F.col("group") < F.col("other")) & (1 - 2 * differ / FINE_MINIMA >= floor))
+            .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -188,18 +220,23 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     nodes = ids.withColumnRenamed("id", "node")
     groups = ids.withColumn("group", F.col("id"))
-    linked, links, across = _linked(percent), None, False
+    linked, links, turn, last = _linked(percent), None, 0, False
     while True:
-        pairs = _candidates(members, groups, bits, estimate_floor(percent), across)
+        open_ = _open_bands(members, groups).checkpoint()
+        pairs = (_across(open_, texts, estimate_floor(percent, FINE_MINIMA, 1, 4)) if last
+                 else _leaders(open_, bits, estimate_floor(percent), turn))
         found = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                  .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
                  .filter(linked("text_a", "text_b")).select("a", "b").checkpoint())
-        if not found.isEmpty():
+        n = found.count()
+        if n:
             links = found if links is None else links.unionByName(found)
             groups = connected_components(links, nodes).select(F.col("node").alias("id"), F.col("group_id").alias("group")).checkpoint()
-        if across:
+        if last:
             break
-        across = found.isEmpty()
+        # Once leaders link only a few of the waiting classes, the rest is compared across groups.
+        last = n * FEW <= open_.select("id").distinct().count()
+        turn += 1
 
     merged = classes.join(groups, "id", "left").select("set_key", F.coalesce("group", "id").alias("group"))
     return (features.select("id", "n_shingles", "set_key").join(merged, "set_key", "left")
@@ -209,11 +246,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near-duplicate group, all columns kept.
+    """One row of each near-duplicate group of ``docs``, that with the smallest id, all columns kept.
 
-    Rows that repeat a kept id count as copies of it: one of them stays.
+    Rows that repeat an id count as copies of one another: one of them stays.
+    Rows without an id are grouped like all others, those with equal texts as
+    copies, and give way to a row that has one.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, percent)
-    removed = groups.filter(~F.col("kept")).select(F.col(id_col).alias("__removed")).distinct()
-    left = docs.join(removed, F.col(id_col) == F.col("__removed"), "left_anti")
-    return left
+    key = F.col(id_col)
+    if not docs.filter(key.isNull()).isEmpty():
+        key = F.struct(key.isNull().alias("none"), key.alias("id"), F.when(key.isNull(), F.sha2(F.coalesce(text_col, F.lit("")), 256)).alias("text"))
+    keyed = docs.withColumn("__key", key)
+    removed = near_duplicate_groups(keyed, "__key", text_col, percent).filter(~F.col("kept")).select("__key").distinct()
+    left = keyed.join(removed, "__key", "left_anti")
+    # Only rows with a repeated id are brought together.
+    repeated = keyed.groupBy("__key").count().filter("count > 1").select("__key").checkpoint()
+    if repeated.isEmpty():
+        return left.drop("__key")
+    once = left.join(repeated, "__key", "left_semi").dropDuplicates(["__key"])
+    return left.join(repeated, "__key", "left_anti").unionByName(once).drop("__key")

@@ -60,6 +60,29 @@ def test_the_pipeline_drops_copies_at_four_fifths(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_copies(spark, df, "").collect()} == set(range(0, 600, 2))
 
 
+def test_one_row_stays_of_repeated_and_missing_ids(spark):
+    words = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, words), (1, words), (2, words), (None, words), (None, words), (None, words + " end"), (None, "else"), (None, "else"), (7, "x"), (7, "y")]
+    df = spark.createDataFrame([(i, t, None, "x") for i, t in rows], SCHEMA)
+    kept = near_duplicates.drop_near_duplicates(df)
+    assert kept.columns == df.columns
+    assert sorted((r.doc_id or 0, len(r.text)) for r in kept.collect()) == [(0, 4), (1, len(words)), (7, 1)]
+
+
+def test_a_large_family_of_similar_texts(spark):
+    # Every text changes other words of one base, so some pairs are linked and many just miss it.
+    r, base = random.Random(1), [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(300):
+        words = list(base)
+        for _ in range(r.choice([0, 1, 2, 3, 5, 6])):
+            words[r.randrange(150)] = f"v{r.randrange(10 ** 6)}"
+        rows.append((i, " ".join(words)))
+    df = spark.createDataFrame([(i, t, None, "x") for i, t in rows], SCHEMA)
+    got = {x.doc_id: (x.n_shingles, x.component_id, x.kept) for x in near_duplicates.near_duplicate_groups(df).collect()}
+    assert got == expected_groups(rows)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
