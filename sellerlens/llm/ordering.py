@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sellerlens.functions.frames import row_number_within
 from sellerlens.session import work_dir
 
 
@@ -39,14 +40,21 @@ def running_total(df: DataFrame, group: str, order: list[Column], value: Column,
 def hand_out(rows: DataFrame, plan: DataFrame, id_col: str, ties: list[str]) -> DataFrame:
     """Add to every row the columns of a plan row with the same id, each plan row being used once.
 
-    ``plan`` has as many rows for an id as ``rows`` has. Rows that share an id
-    are told apart by the ``ties`` columns. Null ids match each other.
+    ``plan`` has as many rows for an id as ``rows`` has. Null ids match each
+    other. Rows that share an id are numbered on both sides, those of ``rows``
+    in the order of the ``ties`` columns, and matched by number; however many
+    rows one id has, they are spread over many tasks.
     """
-    key = F.coalesce(F.col(id_col).cast("string"), F.lit("null"))
-    columns = [c for c in plan.columns if c != id_col]
-    plans = plan.groupBy(key.alias("__key")).agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("__plans"))
-    numbered = rows.withColumn("__key", key)
-    numbered = numbered.withColumn("__no", F.row_number().over(Window.partitionBy("__key").orderBy(F.xxhash64(*ties))))
-    chosen = F.element_at("__plans", F.col("__no"))
-    return (numbered.join(plans, "__key")
-            .select(*[F.col(c) for c in rows.columns], *[chosen[c].alias(c) for c in columns]))
+    work_dir(rows.sparkSession)
+    given = plan.withColumnRenamed(id_col, "__id").checkpoint()
+    same_id = F.col(id_col).eqNullSafe(F.col("__id"))
+    repeated = given.groupBy("__id").count().filter("count > 1").select("__id").checkpoint()
+    if repeated.isEmpty():
+        return rows.join(given, same_id).drop("__id")
+    again = F.col("__id").eqNullSafe(F.col("__again"))
+    marks = repeated.select(F.col("__id").alias("__again"))
+    single = rows.join(repeated, same_id, "left_anti").join(given.join(marks, again, "left_anti"), same_id).drop("__id")
+    some = row_number_within(rows.join(repeated, same_id, "left_semi"), [id_col], [F.xxhash64(*ties)], "__no")
+    columns = [c for c in given.columns if c != "__id"]
+    theirs = row_number_within(given.join(marks, again, "left_semi"), ["__id"], [F.col(c) for c in columns], "__place")
+    return single.unionByName(some.join(theirs, same_id & (F.col("__no") == F.col("__place"))).drop("__id", "__no", "__place"))

@@ -28,11 +28,16 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MARK = b"TOKB"
 HEADER = struct.Struct("<4s4I")
 #: A block is closed once it holds this many tokens.
 BLOCK_TOKENS = 2_000_000
+#: Documents whose pieces are encoded together.
+TOGETHER = 1000
+#: Ids below this number are counted in an array, which is faster than sorting them.
+COUNTED_IDS = 1 << 24
 #: Byte lengths of the four tokens of each control byte.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -40,7 +45,14 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 def encode_block(doc_ids: list[int], docs: list[np.ndarray]) -> bytes:
     """One block of documents, each an array of token ids."""
     tokens = np.concatenate(docs).astype(np.uint32)
-    ids, which, times = np.unique(tokens, return_inverse=True, return_counts=True)
+    if tokens.max(initial=0) < COUNTED_IDS:
+        counts = np.bincount(tokens)
+        ids = np.flatnonzero(counts)
+        which, times = np.zeros(len(counts), np.uint32), counts[ids]
+        which[ids] = np.arange(len(ids), dtype=np.uint32)
+        which = which[tokens]
+    else:
+        ids, which, times = np.unique(tokens, return_inverse=True, return_counts=True)
     order = np.argsort(-times, kind="stable")
     rank = np.empty(len(ids), np.uint32)
     rank[order] = np.arange(len(ids), dtype=np.uint32)
@@ -86,16 +98,19 @@ class _Pieces(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        # One task has one core; without threads the library also stays safe to use in forked workers.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
 
-    def __missing__(self, piece: str) -> bytes:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text; pieces not seen before are encoded together, which costs less than one by one."""
         if len(self) > 1_000_000:
             self.clear()
-        self[piece] = ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, np.uint32).tobytes()
-        return ids
-
-    def encode(self, text: str | None) -> np.ndarray:
-        return np.frombuffer(b"".join([self[p] for p in self.SPLIT.split(text)]) if text else b"", np.uint32)
+        parts = [self.SPLIT.split(text) if text else [] for text in texts]
+        new = list({p for text in parts for p in text if p not in self})
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[piece] = np.array(found.ids, np.uint32).tobytes()
+        return [np.frombuffer(b"".join([self[p] for p in text]), np.uint32) for text in parts]
 
 
 @lru_cache(maxsize=2)
@@ -112,7 +127,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str
     name, documents and tokens of each file in order; document ids rise from
     file to file. A null text has only its end. Rows with a null id come
     first, under the smallest 64-bit number. An empty table writes no file.
+    Ids other than whole numbers have no place in the files and raise an error.
     """
+    if not isinstance(docs.schema[id_col].dataType, T.IntegralType):
+        raise TypeError(f"token files hold whole numbers as document ids; {id_col} is {docs.schema[id_col].dataType.simpleString()}")
+
     def write(batches):
         task = TaskContext.get()
         store, root = fs.FileSystem.from_uri(folder)
@@ -121,10 +140,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str
         draft = f"{root}/.{name}-{task.taskAttemptId()}"
         pieces, end, n_docs, n_tokens = _pieces(tokenizer), np.array([end_id], np.uint32), 0, 0
         out, doc_ids, block, size = None, [], [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+        for part in (batch.slice(i, TOGETHER) for batch in batches for i in range(0, batch.num_rows, TOGETHER)):
+            for doc_id, ids in zip(part[0].to_pylist(), pieces.encode(part[1].to_pylist())):
                 out = out or store.open_output_stream(draft)
-                block.append(np.concatenate((pieces.encode(text), end)))
+                block.append(np.concatenate((ids, end)))
                 doc_ids.append(doc_id)
                 size += len(block[-1])
                 if size >= BLOCK_TOKENS:

@@ -24,7 +24,7 @@ def test_blocks_round_trip(docs):
 @settings(max_examples=300, deadline=None)
 def test_pieces_give_the_ids_of_the_whole_text(text):
     pieces = token_files._pieces(token_files.vocabulary())
-    assert pieces.encode(text).tolist() == pieces.tokenizer.encode(text, add_special_tokens=False).ids
+    assert pieces.encode([text])[0].tolist() == pieces.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_read_back(spark, scratch):
@@ -72,3 +72,8 @@ def test_conversation_digest(spark):
     said = chat.END + "ok"
     assert got[1].turns_sha256 == hashlib.sha256(f"user\n\nassistant\n{said}\n".encode()).hexdigest()
     assert (got[1].loss_chars, got[1].loss_sha256) == (len(said), hashlib.sha256(said.encode()).hexdigest())
+
+
+def test_token_files_refuse_text_ids(spark, scratch):
+    with pytest.raises(TypeError, match="whole numbers"):
+        token_files.write_token_files(spark.createDataFrame([("a", "text")], "doc_id string, text string"), scratch, token_files.vocabulary())

@@ -59,3 +59,13 @@ def test_shards_are_exact_and_gapless(spark):
         assert sorted(shard.slot) == list(range(len(shard)))
     assert out.groupby("shard").size().agg(["min", "max"]).diff().iloc[1] <= 1
     assert sharding.plan_shards(docs.limit(0)).count() == 0
+
+
+def test_a_third_of_all_rows_may_share_an_id(spark):
+    rows = [(7 if i % 3 == 0 else None if i % 10 == 1 else i, f"text {i}", "s" if i % 2 else None) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sharded = sharding.shard_documents(docs, shards=4)
+    assert sorted((r.shard, r.slot) for r in sharded.collect()) == [(s, i) for s in range(4) for i in range(225)]
+    assert sorted(r.text for r in sharded.collect()) == sorted(t for _, t, _ in rows)
+    mixed = [r.text for r in mixing.mix_sources(docs).collect()]
+    assert 1300 <= len(mixed) <= 1400 and max(map(mixed.count, set(mixed))) <= 2
