@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlens.session import work_dir
+from sellerlens.streaming import matching as M
 from sellerlens.streaming import replies as P
 from sellerlens.streaming import sessions as C
 from sellerlens.streaming.sink import KeyedTableSink
@@ -25,6 +26,7 @@ RETURNS_SCHEMA = "platform string, ccy string, reason string, returns bigint, re
                  "units double, last_return date"
 SALES_SCHEMA = "market_place string, order_day date, lines bigint, orders bigint, units bigint, revenue double"
 
+MATCH_SCHEMA = "channel int, return_id bigint, order_id string, request_date date, lines bigint, ordered_on date, days_to_return int"
 SESSION_SCHEMA = "source int, customer string, first_at timestamp_ntz, last_at timestamp_ntz, messages bigint"
 ALERT_SCHEMA = "id bigint, sub_source bigint, item_id string, buyer string, received_at timestamp_ntz, due_at timestamp_ntz, " \
                "replied_at timestamp_ntz"
@@ -81,3 +83,14 @@ def support_sessions(spark: SparkSession, root: str, run_path: str | None = None
     S.start_batches(C.contact_messages(buyer, records), sink, f"{run_path}/checkpoint").awaitTermination()
     found = sink.read(spark)
     return spark.createDataFrame([], SESSION_SCHEMA) if found is None else found.select(*[c.split()[0] for c in SESSION_SCHEMA.split(", ")])
+
+
+def returns_matched_stream(spark: SparkSession, root: str, run_path: str | None = None, max_files_per_trigger: int | None = None,
+                           max_days: int = 60) -> DataFrame:
+    """Every return with its order's lines and date, whichever of the two arrived first."""
+    run_path = run_path or _run_path(spark, root, "returns_matched")
+    tables = [S.read_stream(spark, root, t, max_files_per_trigger) for t in ("order_lines", "amazon_returns", "ebay_returns")]
+    sink = M.MatchSink(run_path, max_days)
+    S.start_batches(M.orders_and_returns(*tables), sink, f"{run_path}/checkpoint").awaitTermination()
+    found = sink.table.read(spark)
+    return spark.createDataFrame([], MATCH_SCHEMA) if found is None else found.select(*[c.split()[0] for c in MATCH_SCHEMA.split(", ")])

@@ -81,3 +81,17 @@ def test_returns_totals_resume_without_double_counting(spark, scratch):
     release(e_parts[1:], ebay_dir)
     out = streams.returns_stream_totals(spark, root, run_path=run)
     compare(out, duck(os.path.join(data_root(), "odd")), reference_sql("returns_stream_totals"))
+
+
+def test_returns_match_orders_that_arrive_before_or_after_them(spark, scratch):
+    # Late orders first, early returns first: many returns wait for their order and the other way round.
+    staged_tables = [staged(scratch, t, order, 3) for t, order in
+                     [("order_lines", "order_date DESC, order_item_info"), ("amazon_returns", "request_date, id"), ("ebay_returns", "request_date, id")]]
+    root, run = os.path.join(scratch, "tables"), os.path.join(scratch, "run")
+    for _, folder, parts in staged_tables:
+        release(parts[:1], folder)
+    streams.returns_matched_stream(spark, root, run_path=run)
+    for _, folder, parts in staged_tables:
+        release(parts[1:], folder)
+    out = streams.returns_matched_stream(spark, root, run_path=run, max_files_per_trigger=1)
+    compare(out, duck(os.path.join(data_root(), "odd")), reference_sql("returns_matched_stream"))
