@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from sellerlens.llm import mixing, sharding
+from sellerlens.llm import mixing, ordering, sharding
 
 SCHEMA = "doc_id long, text string, source string, f string"
 
@@ -61,7 +61,8 @@ def test_shards_are_exact_and_gapless(spark):
     assert sharding.plan_shards(docs.limit(0)).count() == 0
 
 
-def test_a_third_of_all_rows_may_share_an_id(spark):
+def test_a_third_of_all_rows_may_share_an_id(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TOGETHER", 100)
     rows = [(7 if i % 3 == 0 else None if i % 10 == 1 else i, f"text {i}", "s" if i % 2 else None) for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     sharded = sharding.shard_documents(docs, shards=4)
