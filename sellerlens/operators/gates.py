@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sellerlens.functions.frames import join_null_safe
+from sellerlens.functions.money import money_sum
+from sellerlens.operators.sales import completed_lines
+
 PERIOD = ["category_name", "market_place", "start_date"]
 LISTING = ["id", "asin", "market_place", "sub_source", "start_date", "end_date", "user_name", "category_name"]
 PASSED = "array<struct<gate_id:string,gate_name:string,message:string>>"
@@ -27,6 +31,18 @@ def _below(part: str, whole: str, all_part: str, all_whole: str) -> Column:
     return (F.col(whole) > 0) & (wide(part) * wide(all_whole) < wide(all_part) * wide(whole))
 
 
+def _first_failed(least_query_impressions: int, all_converted: str) -> Column:
+    """The first gate that a row fails; ``all_converted`` names the clicks that the category's conversions belong to."""
+    col = F.col
+    return (F.when((col("listing_status") != "active") | (col("inventory_units") <= 0), "G0")
+            .when(col("total_query_impression_count") < least_query_impressions, "G1")
+            .when((col("previous_session") > 0) & ((col("current_session") - col("previous_session")) * 100 < col("previous_session") * -15), "G2")
+            .when(_below("click", "impression", "all_clicks", "all_impressions"), "G3")
+            .when(_below("conversion", "click", "all_conversions", all_converted), "G4")
+            .when((col("unit_sold") > 0) & (col("return_count") * 100 > col("unit_sold") * 5), "G4.5")
+            .when(col("current_bsr") - col("previous_bsr") > 20, "G5"))
+
+
 def evaluate_gates(gates: DataFrame, least_query_impressions: int = 1000) -> DataFrame:
     """First failed gate of every listing and half month, and its label.
 
@@ -38,14 +54,7 @@ def evaluate_gates(gates: DataFrame, least_query_impressions: int = 1000) -> Dat
                                        F.sum("conversion").alias("all_conversions"))
     both = gates.join(bench.toDF(*[f"b_{c}" for c in PERIOD], *bench.columns[3:]),
                       [F.col(c).eqNullSafe(F.col(f"b_{c}")) for c in PERIOD], "left")
-    col = F.col
-    failed = (F.when((col("listing_status") != "active") | (col("inventory_units") <= 0), "G0")
-              .when(col("total_query_impression_count") < least_query_impressions, "G1")
-              .when((col("previous_session") > 0) & ((col("current_session") - col("previous_session")) * 100 < col("previous_session") * -15), "G2")
-              .when(_below("click", "impression", "all_clicks", "all_impressions"), "G3")
-              .when(_below("conversion", "click", "all_conversions", "all_clicks"), "G4")
-              .when((col("unit_sold") > 0) & (col("return_count") * 100 > col("unit_sold") * 5), "G4.5")
-              .when(col("current_bsr") - col("previous_bsr") > 20, "G5"))
+    col, failed = F.col, _first_failed(least_query_impressions, "all_clicks")
     label = F.when(col("failed_gate").isNull(), "scaler").when(col("failed_gate") == "G0", "inactive") \
              .when(col("failed_gate").isin("G1", "G2"), "discovery").otherwise("repair")
     return both.select(*LISTING, failed.alias("failed_gate"), _share("click", "impression").alias("ctr"), _share("conversion", "click").alias("cvr"),
@@ -81,3 +90,25 @@ def gates_passed(gates: DataFrame) -> DataFrame:
     return gates.select(*LISTING, passed.alias("passed")).select(
         *LISTING, F.when(F.col("passed").isNotNull(), F.size("passed")).alias("n_passed"),
         F.array_join("passed.gate_id", ",").alias("gates"), F.array_join("passed.message", "; ").alias("messages"))
+
+
+def gates_with_sales(gates: DataFrame, lines: DataFrame, least_query_impressions: int = 1000) -> DataFrame:
+    """The gate that each listing fails in a half month, beside its completed Amazon sales, sessions and return rate.
+
+    CTR and CVR are held against the ratio of the category in the same half
+    month, over the rows that have both values.
+    """
+    period = ["start_date", "category_name"]
+    both = lambda c, other: F.sum(F.when(F.col(other).isNotNull(), F.col(c)))
+    bench = gates.groupBy(*period).agg(
+        both("click", "impression").alias("all_clicks"), both("impression", "click").alias("all_impressions"),
+        both("conversion", "click").alias("all_conversions"), both("click", "conversion").alias("all_converted"))
+    judged = join_null_safe(gates, bench, period).withColumn("failed_gate", _first_failed(least_query_impressions, "all_converted"))
+    sold = completed_lines(lines, sources=[1]).select("asin", "market_place", F.col("order_sub_source").alias("sub_source"), "order_id", "order_total",
+                                                      F.to_date("order_date").alias("day"))
+    spans = gates.select("id", "asin", "market_place", "sub_source", "start_date", "end_date")
+    sales = (spans.join(sold, ["asin", "market_place", "sub_source"]).filter(F.col("day").between(F.col("start_date"), F.col("end_date")))
+             .groupBy("id").agg(money_sum("order_total").cast("double").alias("revenue"), F.countDistinct("order_id").alias("orders")))
+    return judged.join(sales, "id", "left").select(
+        "id", "asin", "market_place", "sub_source", "start_date", "failed_gate", F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        F.coalesce("orders", F.lit(0)).alias("orders"), F.col("current_session").alias("sessions"), _share("return_count", "unit_sold").alias("return_rate"))

@@ -26,3 +26,9 @@ def gate_watchlist(spark: SparkSession, root: str) -> DataFrame:
 def gates_passed(spark: SparkSession, root: str) -> DataFrame:
     """Number and details of the gates each listing passed, from the stored results."""
     return G.gates_passed(Tables(spark, root).gates)
+
+
+def gates_with_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The gate each listing fails per half month, beside its revenue, orders, sessions and return rate."""
+    t = Tables(spark, root)
+    return G.gates_with_sales(t.gates, t.order_lines)
