@@ -187,3 +187,21 @@ def monthly_profit(lines: DataFrame, charges: DataFrame, fees: DataFrame, record
                            F.col("first.market_place").alias("market_place")).agg(
         F.count_if(~F.col("mixed")).alias("orders"), F.count_if("mixed").alias("mixed_orders"), total("revenue").alias("revenue"),
         total("platform").alias("platform_cost"), total("carrier").alias("carrier_cost"), total("net").alias("net_profit"))
+
+
+def customer_cohorts(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """How many customers of each month of first purchase buy again in each later month, across all channels.
+
+    A customer is an email address without outer spaces and in lower case; an
+    order counts in the month of its earliest completed line.
+    """
+    email = F.lower(F.trim("customer_email"))
+    buyers = shipping_records(records).select("order_id", email.alias("customer")).filter("customer != ''")
+    orders = lines.filter(F.col("order_status") == COMPLETED).groupBy("order_id").agg(F.trunc(F.min("order_date").cast("date"), "month").alias("month"))
+    # One row per customer and month, so a customer with many orders stays small.
+    months = orders.join(buyers, "order_id").groupBy("customer", "month").agg(F.count(F.lit(1)).alias("orders"))
+    first = months.groupBy("customer").agg(F.min("month").alias("cohort"))
+    after = F.months_between("month", "cohort").cast("int").alias("months_after")
+    found = months.join(first, "customer").groupBy("cohort", after).agg(F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"))
+    whole = found.filter("months_after = 0").select("cohort", F.col("customers").alias("__all"))
+    return found.join(whole, "cohort").select("cohort", "months_after", "customers", "orders", (F.col("customers") / F.col("__all")).alias("share"))

@@ -54,3 +54,9 @@ def monthly_profit(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue less platform and carrier costs per channel, store and marketplace."""
     t = Tables(spark, root)
     return OR.monthly_profit(t.order_lines, t.amazon_charges, t.ebay_fees, t.order_records)
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of each month of first purchase who buy again in later months."""
+    t = Tables(spark, root)
+    return OR.customer_cohorts(t.order_lines, t.order_records)
