@@ -27,6 +27,31 @@ def test_toxicity_on_held_out_texts(spark):
     assert docs.filter(toxicity.toxicity_score(nothing) >= 0.3).count() == 0
 
 
+def test_stems_of_built_words_count_as_toxic(spark):
+    r, rows = random.Random(5), []
+    for i in range(600):
+        words = made(r, ["lich", "ung", "ein", "ver", "che", "na"], 50).split()
+        if i % 4 == 0:  # a made-up stem with another ending each time
+            for _ in range(5):
+                words.insert(r.randrange(len(words)), "zorkel" + "".join(r.choices(["lich", "ung", "ein", "ver", "che"], k=3)))
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.filter("doc_id < 450").select("doc_id", "toxic"))
+    got = {x.doc_id: x.s for x in docs.select("doc_id", toxicity.toxicity_score(model).alias("s")).collect()}
+    assert sum((got[i] >= 0.3) != bool(t) for i, _, t in rows[450:]) <= 3
+
+
+def test_best_window_equals_compressing_every_window():
+    model = toxicity.ToxicityModel(b" some plain words ", b" some plain words  idiot  pathetic ", (0.0,))
+    savings = toxicity._savings(model.ordinary, model.toxic)
+    r = random.Random(7)
+    texts = [None, "", "?!", "idiot", "IDIOT " * 100_000] + [" ".join(r.choices(["some", "words", "idiot", "pathetic"], (20, 20, 1, 1), k=n)) for n in (5, 31, 32, 33, 300)]
+    for text in texts:
+        saved = [savings[w.encode()] for w in re.findall("[a-z]+", (text or "").lower())][:2_000]
+        best = max((sum(saved[i:i + toxicity.WINDOW]) for i in range(len(saved))), default=0)
+        assert toxicity._best_window(text, savings) == min(best, toxicity.MOST_SAVED)
+
+
 def test_languages_on_held_out_texts(spark):
     kinds = {"aa": ["lo", "ki", "ma"], "bb": ["che", "ung", "ver"], "cc": ["ção", "ena", "lo"]}
     r = random.Random(2)
