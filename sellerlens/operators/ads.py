@@ -105,14 +105,15 @@ def strategy_split(ad_daily: DataFrame, entities: DataFrame, start=DEFAULT_START
     rows = in_window(ad_daily, start, end).filter((F.col("source") == 2) & (F.col("record_type") == "campaign"))
     subs = campaign_subtypes(entities).filter(F.col("source") == 2).select(
         F.col("campaign_id").alias("record_id"), "subtype")
-    rows = rows.join(subs, "record_id", "left").withColumn("strategy", strategy_label(F.col("subtype")))
-    agg = rows.groupBy("strategy").agg(F.countDistinct("record_id").alias("campaigns"), *metric_sums())
+    per_campaign = rows.groupBy("record_id").agg(*metric_sums()).join(subs, "record_id", "left")
+    agg = per_campaign.groupBy(strategy_label(F.col("subtype")).alias("strategy")).agg(
+        F.count("record_id").alias("campaigns"), *metric_sums())
     return agg.select("*", acos().alias("acos"), roas().alias("roas"))
 
 
 def cross_platform_totals(ad_daily: DataFrame, entities: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Campaign-grain totals per platform, eBay split by pricing model."""
-    rows = campaign_grain(in_window(ad_daily, start, end))
+    rows = campaign_grain(in_window(ad_daily, start, end)).groupBy("source", "campaign_id").agg(*metric_sums())
     subs = campaign_subtypes(entities).select("source", "campaign_id", "subtype")
     rows = rows.join(subs, ["source", "campaign_id"], "left")
     strategy = F.when(F.col("source") == 2, strategy_label(F.col("subtype")))

@@ -390,12 +390,13 @@ def return_comments(amazon: DataFrame, ebay: DataFrame, lines: DataFrame, as_of=
     has_text = F.col("comments").rlike("\\S")
     amz = amazon_rows(amazon, start=start).filter(has_text)
     eb = ebay_rows(ebay, start=start).filter(has_text)
-    eb = eb.drop("sku").join(smallest_line_sku(eb, lines).withColumnRenamed("line_sku", "sku"),
-                             ["order_id", "item_id"], "left")
     rows = amz.unionByName(eb)
     top = rows.orderBy(F.col("refund").desc_nulls_last(), F.col("platform").asc(), F.col("return_id").asc()).limit(n)
-    return top.select("platform", "return_id", "request_date", "sku", F.col("reason_raw").alias("reason"),
-                      "ccy", "refund", "comments")
+    # Only the chosen returns are looked up in the order lines.
+    on_ebay = F.col("platform") == "ebay"
+    found = top.join(smallest_line_sku(top.filter(on_ebay), lines), ["order_id", "item_id"], "left")
+    return found.select("platform", "return_id", "request_date", F.when(on_ebay, F.col("line_sku")).otherwise(F.col("sku")).alias("sku"),
+                        F.col("reason_raw").alias("reason"), "ccy", "refund", "comments")
 
 
 def refund_coverage(amazon: DataFrame, ebay: DataFrame, as_of=DEFAULT_AS_OF, months: int = 3) -> DataFrame:

@@ -57,7 +57,7 @@ def revenue_summary(lines: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
     return rows.groupBy(*dims).agg(
         money_double(exact_sum("order_total")).alias("revenue"),
         F.sum("quantity").cast("bigint").alias("units"),
-        F.countDistinct("order_item_info").alias("lines"),
+        F.count("order_item_info").alias("lines"),
         F.countDistinct("order_id").alias("orders"),
     )
 
