@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sellerlens.functions.graph import connected_components
-from sellerlens.session import work_dir
+from sellerlens.functions.graph import linked_components
+from sellerlens.session import brief_shuffles, work_dir
 
 WIDTH = 5
 MINIMA, KEPT_BITS = 256, 2
@@ -170,17 +170,17 @@ def _open_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _leaders(open_: DataFrame, bits: DataFrame, floor: float, turn: int) -> DataFrame:
-    """One pair ``(a, b)`` per class: with the leader that most of its bands have, ties going to another one each turn."""
-    met = (open_.filter(F.col("group") != F.col("lead.group")).groupBy(F.col("id").alias("a"), F.col("lead.id").alias("b"))
-           .agg(F.count(F.lit(1)).alias("bands")))
-    best = met.groupBy("a").agg(F.max_by("b", F.struct("bands", F.xxhash64("b", F.lit(turn)))).alias("b"))
+    """One pair ``(a, b)`` per class, and their groups: with the leader that most of its bands have, ties going to another one each turn."""
+    met = open_.filter(F.col("group") != F.col("lead.group")).groupBy("id", "group", "lead").agg(F.count(F.lit(1)).alias("bands"))
+    best = (met.groupBy(F.col("id").alias("a"), "group").agg(F.max_by("lead", F.struct("bands", F.xxhash64("lead.id", F.lit(turn)))).alias("lead"))
+            .select("a", "group", F.col("lead.id").alias("b"), F.col("lead.group").alias("other")))
     return (best.join(bits.select(F.col("id").alias("a"), F.col("bits").alias("bits_a")), "a")
             .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("bits_b")), "b")
-            .filter(estimated_similarity("bits_a", "bits_b") >= floor).select("a", "b"))
+            .filter(estimated_similarity("bits_a", "bits_b") >= floor).select("a", "b", "group", "other"))
 
 
 def _across(open_: DataFrame, texts: DataFrame, floor: float) -> DataFrame:
-    """Pairs ``(a, b)`` of classes that share a band but no group, with an estimated similarity of ``floor`` or more."""
+    """Pairs ``(a, b)`` of classes that share a band but no group, and their groups, with an estimated similarity of ``floor`` or more."""
     waiting = open_.select("id").distinct()
     fine = texts.join(waiting, "id", "left_semi").select("id", _fine_bits("text").alias("f")).select("id", "f.*").checkpoint()
     one = open_.select("id", "group", "band").join(fine, "id")
@@ -189,7 +189,7 @@ def _across(open_: DataFrame, texts: DataFrame, floor: float) -> DataFrame:
     # Two bits of different shingles still agree half of the time. The estimate is part of
     # the join, so only pairs that pass it leave the band.
     return (one.join(two, "band").filter((F.col("group") < F.col("other")) & (1 - 2 * differ / FINE_MINIMA >= floor))
-            .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
+            .select(F.col("id").alias("a"), F.col("other_id").alias("b"), "group", "other").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -204,39 +204,39 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     columns are ignored; an empty table gives an empty result.
     """
     work_dir(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    features = rows.withColumn("f", _features(band_rows(percent))("text")).select("id", "f.*").checkpoint()
-    named = features.filter(F.col("set_key").isNotNull() & F.col("id").isNotNull())
-    classes = named.groupBy("set_key").agg(F.min("id").alias("id"))
-    leaders = named.join(classes, ["set_key", "id"], "left_semi").select("id", "bits", "bands")
-
-    banded = leaders.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
-                   .filter(F.col("first") < F.col("last")).select("band")
-    members = banded.join(shared, "band", "left_semi").distinct().checkpoint()
-    ids = members.select("id").distinct().checkpoint()
-    bits = leaders.join(ids, "id", "left_semi").select("id", "bits").checkpoint()
-    texts = rows.join(ids, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
-
-    nodes = ids.withColumnRenamed("id", "node")
-    groups = ids.withColumn("group", F.col("id"))
-    linked, links, turn, last = _linked(percent), None, 0, False
-    while True:
-        open_ = _open_bands(members, groups).checkpoint()
-        pairs = (_across(open_, texts, estimate_floor(percent, FINE_MINIMA, 1, 4)) if last
-                 else _leaders(open_, bits, estimate_floor(percent), turn))
-        found = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-                 .filter(linked("text_a", "text_b")).select("a", "b").checkpoint())
-        n = found.count()
-        if n:
-            links = found if links is None else links.unionByName(found)
-            groups = connected_components(links, nodes).select(F.col("node").alias("id"), F.col("group_id").alias("group")).checkpoint()
-        if last:
-            break
-        # Once leaders link only a few of the waiting classes, the rest is compared across groups.
-        last = n * FEW <= open_.select("id").distinct().count()
-        turn += 1
+    with brief_shuffles(docs.sparkSession):
+        rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        features = rows.withColumn("f", _features(band_rows(percent))("text")).select("id", "f.*").checkpoint()
+        named = features.filter(F.col("set_key").isNotNull() & F.col("id").isNotNull())
+        classes = named.groupBy("set_key").agg(F.min("id").alias("id"))
+        leaders = named.join(classes, ["set_key", "id"], "left_semi").select("id", "bits", "bands")
+
+        banded = leaders.select("id", F.explode("bands").alias("band"))
+        shared = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
+                       .filter(F.col("first") < F.col("last")).select("band")
+        members = banded.join(shared, "band", "left_semi").distinct().checkpoint()
+        ids = members.select("id").distinct().checkpoint()
+        bits = leaders.join(ids, "id", "left_semi").select("id", "bits").checkpoint()
+        texts = rows.join(ids, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+
+        groups = ids.withColumn("group", F.col("id"))
+        linked, turn, last = _linked(percent), 0, False
+        while True:
+            open_ = _open_bands(members, groups).checkpoint()
+            pairs = (_across(open_, texts, estimate_floor(percent, FINE_MINIMA, 1, 4)) if last
+                     else _leaders(open_, bits, estimate_floor(percent), turn))
+            found = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+                     .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+                     .filter(linked("text_a", "text_b")).select(F.col("group").alias("a"), F.col("other").alias("b")).checkpoint())
+            n = found.count()
+            if n:
+                merged = linked_components(found).withColumnRenamed("node", "group")
+                groups = groups.join(merged, "group", "left").select("id", F.coalesce("group_id", "group").alias("group")).checkpoint()
+            if last:
+                break
+            # Once leaders link only a few of the waiting classes, the rest is compared across groups.
+            last = n * FEW <= open_.select("id").distinct().count()
+            turn += 1
 
     merged = classes.join(groups, "id", "left").select("set_key", F.coalesce("group", "id").alias("group"))
     return (features.select("id", "n_shingles", "set_key").join(merged, "set_key", "left")

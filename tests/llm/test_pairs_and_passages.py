@@ -1,8 +1,12 @@
 """Near duplicates and benchmark passages against brute force, on rows made up for the tests."""
+import glob
 import random
 import re
+import tempfile
+import time
 
 import corpus_pipeline
+from sellerlens.functions.graph import connected_components
 from sellerlens.llm import decontamination, near_duplicates
 
 SCHEMA = "doc_id long, text string, source string, f string"
@@ -121,3 +125,26 @@ def test_contamination_equals_brute_force(spark):
     clean = decontamination.decontaminate(docs, benchmark)
     assert {x.doc_id for x in clean.collect()} == {i for i, e in expected.items() if not e[1]}
     assert decontamination.decontaminate(docs, benchmark.limit(0)).count() == len(texts)
+
+
+def test_grouping_leaves_no_shuffle_files(spark):
+    """Every round of the grouping shuffles; the files of finished rounds must not pile up on the disks."""
+    folder = spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir())
+    files = lambda: set(glob.glob(f"{folder}/blockmgr-*/*/shuffle_*"))
+    base = [f"w{i}" for i in range(40)]
+    docs = spark.createDataFrame([(i, " ".join([*base, f"end{i}"])) for i in range(8)], "doc_id long, text string")
+    before = files()
+    groups = near_duplicates.near_duplicate_groups(docs)
+    # Spark removes the files in the background.
+    until = time.time() + 20
+    while files() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not files() - before
+    assert {r.component_id for r in groups.collect()} == {0}
+
+
+def test_components_of_chains_stars_and_loops(spark):
+    pairs = [(i + 1, i) for i in range(20, 60)] + [(100, i) for i in range(101, 110)] + [(100, 105), (7, 7), (110, 109), (3, 2), (2, 3)]
+    nodes = spark.range(120).withColumnRenamed("id", "node")
+    got = dict(connected_components(spark.createDataFrame(pairs, "a long, b long"), nodes).collect())
+    assert got == {i: 20 if 20 <= i <= 60 else 100 if 100 <= i <= 110 else 2 if i == 3 else i for i in range(120)}
